@@ -211,7 +211,6 @@ def distance_sums(points: DataFrame, labellings: DataFrame, block_size: int = BL
     partial = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(block_pair, schema)
     sums = (
         partial.select("features", F.posexplode("sums").alias("slot", "total"))
-        .where(F.col("total") != 0)
         .groupBy("features", "slot")
         .agg(F.sum("total").alias("total"))
         .select("features", F.col("slot").cast("long").alias("slot"), "total")

@@ -69,3 +69,19 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))
+
+
+def output_path_for(spark: SparkSession, name: str, base_dir: str) -> str:
+    """Output folder of a job for one input folder (stable across runs)."""
+    import hashlib
+
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{output_root(spark)}/{name}-{tag}"
