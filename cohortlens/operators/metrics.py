@@ -27,13 +27,13 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 METRICS = ["silhouette", "calinski_harabasz", "davies_bouldin", "inertia"]
 HIGHER_IS_BETTER = {"silhouette": True, "calinski_harabasz": True, "davies_bouldin": False, "inertia": False}
-BLOCK_SIZE = 2048
+BLOCK_SIZE = 8192
 
 
 def _dims(points: DataFrame) -> int:
@@ -96,7 +96,10 @@ def calinski_harabasz(points: DataFrame, labellings: DataFrame, d: int | None =
         F.sum(between).alias("between_ss"), F.sum(within).alias("within_ss"), F.first("n_total").alias("n_total"), F.first("k_total").alias("k_total")
     )
     value = F.when(F.col("within_ss") == 0, F.lit(1.0)).otherwise(
-        F.try_divide(F.col("between_ss") / (F.col("k_total") - 1), F.col("within_ss") / (F.col("n_total") - F.col("k_total")))
+        F.try_divide(
+            F.try_divide(F.col("between_ss"), F.col("k_total") - 1),
+            F.try_divide(F.col("within_ss"), F.col("n_total") - F.col("k_total")),
+        )
     )
     return _metric_rows(agg.select("config_id", value.alias("value")), labelling_guard(labellings), "calinski_harabasz")
 
@@ -149,24 +152,27 @@ def _slots(labellings: DataFrame) -> pd.DataFrame:
 
 
 def _weighted_points(points: DataFrame, labellings: DataFrame, slots: pd.DataFrame, spark) -> DataFrame:
-    """Distinct feature vectors with a row-count vector over all slots."""
+    """Distinct feature vectors: ``vid, features, W`` with W the row count per slot.
+
+    ``vid`` is a 64-bit hash of the vector; if two vectors ever share one, ids are
+    assigned by rank instead, so results never merge distinct vectors.
+    """
+    n_slots = len(slots)
     sdf = spark.createDataFrame(slots[["config_id", "cluster", "slot"]])
-    per = (
+    # One aggregate keyed by the vector; each labelled row adds 1 to its slot.
+    dense = (
         labellings.select("config_id", "shopper_id", "cluster")
         .join(F.broadcast(sdf), ["config_id", "cluster"])
         .join(points.select("shopper_id", "features"), "shopper_id")
-        .groupBy("features", "slot")
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+        .groupBy("features")
+        .agg(F.array(*[F.count_if(F.col("slot") == i).cast("double") for i in range(n_slots)]).alias("W"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return per.groupBy("features").agg(F.collect_list(F.struct("slot", "w")).alias("ws"))
-
-
-def _dense_weights(ws, n_slots: int) -> np.ndarray:
-    out = np.zeros((len(ws), n_slots))
-    for i, lst in enumerate(ws):
-        for e in lst:
-            out[i, int(e["slot"])] = e["w"]
-    return out
+    with_id = dense.withColumn("vid", F.xxhash64("features"))
+    ids = with_id.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("vid").alias("d")).first()
+    if ids["n"] != ids["d"]:
+        with_id = dense.withColumn("vid", F.row_number().over(Window.orderBy("features")).cast("long"))
+    return with_id.select("vid", "features", "W")
 
 
 def _stack(col) -> np.ndarray:
@@ -181,8 +187,16 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(sq)
 
 
+def _distance_sums(A: np.ndarray, B: np.ndarray, W: np.ndarray, chunk: int = 1024) -> np.ndarray:
+    """``D(A, B) @ W`` computed in row chunks so a task holds chunk x |B| distances."""
+    out = np.empty((A.shape[0], W.shape[1]))
+    for lo in range(0, A.shape[0], chunk):
+        out[lo:lo + chunk] = _distances(A[lo:lo + chunk], B) @ W
+    return out
+
+
 def distance_sums(points: DataFrame, labellings: DataFrame, block_size: int = BLOCK_SIZE):
-    """Per distinct vector: ``features, slot, total`` = sum of distances to the slot's rows.
+    """Per distinct vector: ``vid, S`` with S[slot] = sum of distances to the slot's rows.
 
     Returns ``(sums DataFrame, weights DataFrame, slots pandas frame)``.
     """
@@ -192,29 +206,20 @@ def distance_sums(points: DataFrame, labellings: DataFrame, block_size: int = BL
     wp = _weighted_points(points, labellings, slots, spark).persist(StorageLevel.MEMORY_AND_DISK)
     m = wp.count()
     nb = max(1, int(math.ceil(m / block_size)))
-    blk = F.pmod(F.xxhash64("features"), F.lit(nb)).cast("int")
-    wpb = wp.withColumn("blk", blk)
+    wpb = wp.withColumn("blk", F.pmod(F.xxhash64("vid"), F.lit(nb)).cast("int"))
     # Fresh column names on each side keep the two branches of one table apart.
-    left = wpb.select(F.col("blk").alias("lb"), F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("rb"), F.col("features").alias("lf"))
-    right = wpb.select(F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("lb"), F.col("blk").alias("rb"), F.col("features").alias("rf"), F.col("ws").alias("rw"))
+    seq = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
+    left = wpb.select(F.col("blk").alias("lb"), seq.alias("rb"), F.col("vid").alias("lv"), F.col("features").alias("lf"))
+    right = wpb.select(seq.alias("lb"), F.col("blk").alias("rb"), F.col("features").alias("rf"), F.col("W").alias("rw"))
 
     def block_pair(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"features": [], "sums": []})
-        a = _stack(lpdf["lf"])
-        b = _stack(rpdf["rf"])
-        W = _dense_weights(rpdf["rw"], n_slots)
-        S = _distances(a, b) @ W
-        return pd.DataFrame({"features": lpdf["lf"].values, "sums": list(S)})
-
-    schema = "features array<double>, sums array<double>"
-    partial = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(block_pair, schema)
-    sums = (
-        partial.select("features", F.posexplode("sums").alias("slot", "total"))
-        .groupBy("features", "slot")
-        .agg(F.sum("total").alias("total"))
-        .select("features", F.col("slot").cast("long").alias("slot"), "total")
-    )
+            return pd.DataFrame({"vid": pd.Series([], dtype="int64"), "S": []})
+        S = _distance_sums(_stack(lpdf["lf"]), _stack(rpdf["rf"]), _stack(rpdf["rw"]))
+        return pd.DataFrame({"vid": lpdf["lv"].values, "S": list(S)})
+
+    partial = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(block_pair, "vid long, S array<double>")
+    sums = partial.groupBy("vid").agg(F.array(*[F.sum(F.col("S")[i]) for i in range(n_slots)]).alias("S"))
     return sums, wp, slots
 
 
@@ -222,33 +227,69 @@ def silhouette(points: DataFrame, labellings: DataFrame, block_size: int = BLOCK
     """Exact mean silhouette per labelling (Euclidean; noise is a cluster)."""
     spark = points.sparkSession
     sums, wp, slots = distance_sums(points, labellings, block_size)
-    value = _silhouette_from_sums(spark, sums, wp, slots)
+    rows = sums.join(wp.select("vid", "W"), "vid")
+    value = _silhouette_from_sums(spark, rows, slots)
     return _metric_rows(value, labelling_guard(labellings), "silhouette")
 
 
-def _silhouette_from_sums(spark, sums: DataFrame, wp: DataFrame, slots: pd.DataFrame) -> DataFrame:
-    sdf = F.broadcast(spark.createDataFrame(slots))
-    # Every distinct vector, with its distance sum to each cluster of each labelling.
-    s = sums.join(sdf, "slot").select("features", "config_id", "cluster", "size", (F.col("total")).alias("total"))
-    # Rows present at the vector, per slot.
-    own = wp.select("features", F.explode("ws").alias("e")).select(
-        "features", F.col("e.slot").alias("slot"), F.col("e.w").alias("w")
-    ).join(sdf, "slot").select("features", "config_id", F.col("cluster").alias("own"), "w")
-    per_vec = s.groupBy("features", "config_id").agg(
-        F.collect_list(F.struct("cluster", "size", "total")).alias("cl")
-    )
-    j = own.join(per_vec, ["features", "config_id"])
-    own_el = F.filter("cl", lambda e: e["cluster"] == F.col("own"))[0]
-    a = F.when(own_el["size"] > 1, own_el["total"] / (own_el["size"] - 1))
-    others = F.filter("cl", lambda e: e["cluster"] != F.col("own"))
-    b = F.array_min(F.transform(others, lambda e: e["total"] / e["size"]))
-    sil = (
-        F.when(a.isNull() | b.isNull(), F.lit(0.0))
-        .when(F.greatest(a, b) == 0, F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-    per = j.select("config_id", (F.col("w") * sil).alias("ws"), "w")
-    return per.groupBy("config_id").agg((F.sum("ws") / F.sum("w")).alias("value"))
+def _slot_groups(slots: pd.DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    out = []
+    for cfg, g in slots.groupby("config_id", sort=True):
+        out.append((cfg, g["slot"].to_numpy(np.int64), g["size"].to_numpy(np.float64)))
+    return out
+
+
+def point_silhouettes(S: np.ndarray, W: np.ndarray, groups) -> dict[str, tuple[float, float]]:
+    """Per labelling: (sum of w * s, sum of w) over the vectors of one batch.
+
+    ``S[i, slot]`` is the distance sum from vector i to the slot's rows and
+    ``W[i, slot]`` how many rows of the slot sit at vector i.
+    """
+    out = {}
+    for cfg, idx, size in groups:
+        Sj = S[:, idx]
+        Wj = W[:, idx]
+        mean = Sj / size[None, :]
+        tot_ws = 0.0
+        tot_w = 0.0
+        for c in range(len(idx)):
+            w = Wj[:, c]
+            mask = w > 0
+            if not mask.any():
+                continue
+            if len(idx) < 2 or size[c] <= 1:
+                tot_w += w[mask].sum()
+                continue
+            a = Sj[mask, c] / (size[c] - 1)
+            others = np.delete(mean[mask], c, axis=1)
+            b = others.min(axis=1)
+            mx = np.maximum(a, b)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                s = np.where(mx > 0, (b - a) / mx, 0.0)
+            tot_ws += float((w[mask] * s).sum())
+            tot_w += float(w[mask].sum())
+        out[cfg] = (tot_ws, tot_w)
+    return out
+
+
+def _silhouette_from_sums(spark, rows: DataFrame, slots: pd.DataFrame, s_col: str = "S", w_col: str = "W") -> DataFrame:
+    groups = _slot_groups(slots)
+
+    def part(it):
+        acc: dict[str, list[float]] = {}
+        for pdf in it:
+            if pdf.empty:
+                continue
+            got = point_silhouettes(_stack(pdf[s_col]), _stack(pdf[w_col]), groups)
+            for cfg, (ws, w) in got.items():
+                a = acc.setdefault(cfg, [0.0, 0.0])
+                a[0] += ws
+                a[1] += w
+        if acc:
+            yield pd.DataFrame({"config_id": list(acc), "ws": [v[0] for v in acc.values()], "w": [v[1] for v in acc.values()]})
+
+    partial = rows.select(s_col, w_col).mapInPandas(part, "config_id string, ws double, w double")
+    return partial.groupBy("config_id").agg((F.sum("ws") / F.sum("w")).alias("value"))
 
 
 def silhouette_sampled(
@@ -281,42 +322,43 @@ def silhouette_sampled(
     if frac >= 1.0:
         return silhouette(points, labellings).withColumn("estimated", F.lit(False))
     sample_rows = chosen.select("shopper_id", "features").collect()
-    sample_ids = [r["shopper_id"] for r in sample_rows]
-    a = np.asarray([r["features"] for r in sample_rows], dtype=np.float64)
+    pos = {r["shopper_id"]: i for i, r in enumerate(sample_rows)}
+    A = np.asarray([r["features"] for r in sample_rows], dtype=np.float64)
+    # One-hot slot weights of the sampled rows (bounded: sample x slots).
+    slot_of = {(r.config_id, int(r.cluster)): int(r.slot) for r in slots.itertuples()}
+    ids_df = spark.createDataFrame([(int(k),) for k in pos], "shopper_id long")
+    Wa = np.zeros((len(sample_rows), n_slots))
+    for r in labellings.join(F.broadcast(ids_df), "shopper_id").select("shopper_id", "config_id", "cluster").collect():
+        Wa[pos[r["shopper_id"]], slot_of[(r["config_id"], int(r["cluster"]))]] = 1.0
     wp = _weighted_points(points, labellings, slots, spark)
-    bc = spark.sparkContext.broadcast(a)
+    bc = spark.sparkContext.broadcast(A)
 
     def part(it):
-        A = bc.value
-        acc = np.zeros((A.shape[0], n_slots))
+        Av = bc.value
+        acc = np.zeros((Av.shape[0], n_slots))
         seen = False
         for pdf in it:
             if pdf.empty:
                 continue
             seen = True
-            B = _stack(pdf["features"])
-            W = _dense_weights(pdf["ws"], n_slots)
-            for lo in range(0, B.shape[0], BLOCK_SIZE):
-                acc += _distances(A, B[lo:lo + BLOCK_SIZE]) @ W[lo:lo + BLOCK_SIZE]
-        if not seen:
-            return
-        si, sl = np.nonzero(np.ones_like(acc, dtype=bool))
-        yield pd.DataFrame({"idx": si.astype(np.int64), "slot": sl.astype(np.int64), "total": acc[si, sl]})
-
-    sums = wp.mapInPandas(part, "idx long, slot long, total double").groupBy("idx", "slot").agg(F.sum("total").alias("total"))
-    # Labels of the sampled rows, per labelling.
-    sample_df = spark.createDataFrame(pd.DataFrame({"idx": np.arange(len(sample_ids), dtype=np.int64), "shopper_id": np.asarray(sample_ids, dtype=np.int64)}))
-    sdf = F.broadcast(spark.createDataFrame(slots))
-    own = labellings.join(F.broadcast(sample_df), "shopper_id").select("idx", "config_id", F.col("cluster").alias("own"))
-    s = sums.join(sdf, "slot").select("idx", "config_id", "cluster", "size", "total")
-    per_idx = s.groupBy("idx", "config_id").agg(F.collect_list(F.struct("cluster", "size", "total")).alias("cl"))
-    j = own.join(per_idx, ["idx", "config_id"])
-    own_el = F.filter("cl", lambda e: e["cluster"] == F.col("own"))[0]
-    a_ = F.when(own_el["size"] > 1, own_el["total"] / (own_el["size"] - 1))
-    others = F.filter("cl", lambda e: e["cluster"] != F.col("own"))
-    b_ = F.array_min(F.transform(others, lambda e: e["total"] / e["size"]))
-    sil = F.when(a_.isNull() | b_.isNull(), 0.0).when(F.greatest(a_, b_) == 0, 0.0).otherwise((b_ - a_) / F.greatest(a_, b_))
-    vals = j.groupBy("config_id").agg(F.avg(sil).alias("value"))
+            acc += _distance_sums(Av, _stack(pdf["features"]), _stack(pdf["W"]))
+        if seen:
+            yield pd.DataFrame({"idx": np.arange(Av.shape[0], dtype=np.int64), "S": list(acc)})
+
+    sums = (
+        wp.select("features", "W").mapInPandas(part, "idx long, S array<double>")
+        .groupBy("idx")
+        .agg(F.array(*[F.sum(F.col("S")[i]) for i in range(n_slots)]).alias("S"))
+        .collect()
+    )
+    bc.unpersist()
+    S = np.zeros((len(sample_rows), n_slots))
+    for r in sums:
+        S[int(r["idx"])] = np.asarray(r["S"])
+    got = point_silhouettes(S, Wa, _slot_groups(slots))
+    vals = spark.createDataFrame(
+        [(cfg, float(ws / w) if w else None) for cfg, (ws, w) in got.items()], "config_id string, value double"
+    )
     return _metric_rows(vals, guard, "silhouette").withColumn("estimated", F.lit(True))
 
 
