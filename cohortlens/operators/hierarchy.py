@@ -44,39 +44,51 @@ class HierarchyError(ValueError):
 
 
 def ward_merges(X: np.ndarray, w: np.ndarray) -> list[tuple[float, int, int]]:
-    """NN-chain Ward on weighted points: merges as (cost, a, b), cost = rise in SSE."""
+    """NN-chain Ward on weighted points: merges as (cost, a, b), cost = rise in SSE.
+
+    The working arrays are compacted whenever half of their entries are merged
+    away, so each nearest-neighbour search scans only live clusters.
+    """
     n = len(X)
+    ids = np.arange(n)
     cent = X.astype(np.float64).copy()
     size = w.astype(np.float64).copy()
     active = np.ones(n, dtype=bool)
+    pos = {i: i for i in range(n)}
     merges: list[tuple[float, int, int]] = []
     chain: list[int] = []
     remaining = n
-    nxt = 0
+    live_at_compact = n
     while remaining > 1:
+        if remaining * 2 < live_at_compact:
+            keep = np.nonzero(active)[0]
+            ids, cent, size = ids[keep], cent[keep], size[keep]
+            active = np.ones(len(keep), dtype=bool)
+            pos = {int(v): i for i, v in enumerate(ids)}
+            live_at_compact = remaining
         if not chain:
-            while not active[nxt]:
-                nxt += 1
-            chain.append(nxt)
+            chain.append(int(ids[np.argmax(active)]))
         a = chain[-1]
-        diff = cent - cent[a]
-        cost = (size[a] * size / (size[a] + size)) * np.einsum("ij,ij->i", diff, diff)
+        ia = pos[a]
+        diff = cent - cent[ia]
+        cost = (size[ia] * size / (size[ia] + size)) * np.einsum("ij,ij->i", diff, diff)
         cost[~active] = np.inf
-        cost[a] = np.inf
-        b = int(np.argmin(cost))
-        if len(chain) >= 2 and cost[chain[-2]] <= cost[b]:
+        cost[ia] = np.inf
+        ib = int(np.argmin(cost))
+        if len(chain) >= 2 and cost[pos[chain[-2]]] <= cost[ib]:
+            ib = pos[chain[-2]]
             b = chain[-2]
-            c = float(cost[b])
+            c = float(cost[ib])
             chain.pop()
             chain.pop()
-            r, o = (a, b) if a < b else (b, a)
-            cent[r] = (size[a] * cent[a] + size[b] * cent[b]) / (size[a] + size[b])
-            size[r] = size[a] + size[b]
+            r, o = (ia, ib) if a < b else (ib, ia)
+            cent[r] = (size[ia] * cent[ia] + size[ib] * cent[ib]) / (size[ia] + size[ib])
+            size[r] = size[ia] + size[ib]
             active[o] = False
             merges.append((c, a, b))
             remaining -= 1
         else:
-            chain.append(b)
+            chain.append(int(ids[ib]))
     return merges
 
 

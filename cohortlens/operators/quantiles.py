@@ -20,10 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 20000
+DEFAULT_ACCURACY = 2000
 
 
 def exact_percentiles(
@@ -95,16 +96,18 @@ def exact_percentiles(
     hit0 = (F.col("_before") <= F.col("_r0")) & (F.col("_r0") < F.col("_before") + F.col("_c"))
     hit1 = (F.col("_before") <= F.col("_r1")) & (F.col("_r1") < F.col("_before") + F.col("_c"))
     inside = F.col("_bv").isNotNull()
+    # One row per group and probability; kept so the result and the miss check
+    # below read it once.
     picked = ranked.groupBy(*keys, "_pos", "_r0").agg(
         F.max(F.when(inside & hit0, F.col("_bv"))).alias("_v0"),
         F.max(F.when(inside & hit1, F.col("_bv"))).alias("_v1"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     frac = F.col("_pos") - F.col("_r0")
     good = picked.where(F.col("_v0").isNotNull() & F.col("_v1").isNotNull()).select(
         *keys, (F.col("_v0") + (F.col("_v1") - F.col("_v0")) * frac).alias("value")
     )
     # Groups whose bracket missed: exact percentile over the whole group.
-    missed = brackets.select(*keys).join(good.select(*keys), on=keys, how="left_anti")
+    missed = picked.where(F.col("_v0").isNull() | F.col("_v1").isNull()).select(*keys)
     fb_rows = base.join(missed.select(*group_cols).distinct(), on=group_cols, how="left_semi")
     fallback = (
         fb_rows.groupBy(*group_cols)

@@ -104,3 +104,76 @@ LIBRARY_SQL = {
     "validate_ranges": VALIDATE_RANGES_SQL,
     "validate_saved_models": VALIDATE_SAVED_MODELS_SQL,
 }
+
+COLUMN_PROFILE_SQL = """
+WITH s AS (SELECT * FROM shoppers), n AS (SELECT count(*) AS rows_ FROM s)
+SELECT 'shopper_id' AS "column", 1 AS position, 'bigint' AS type, count(shopper_id) AS non_missing,
+       (SELECT rows_ FROM n) - count(shopper_id) AS missing, count(DISTINCT shopper_id) AS "distinct" FROM s
+UNION ALL SELECT 'genre', 2, 'string', count(genre), (SELECT rows_ FROM n) - count(genre), count(DISTINCT genre) FROM s
+UNION ALL SELECT 'age', 3, 'int', count(age), (SELECT rows_ FROM n) - count(age), count(DISTINCT age) FROM s
+UNION ALL SELECT 'annual_income_k', 4, 'double', count(annual_income_k) FILTER (WHERE NOT isnan(annual_income_k)),
+       (SELECT rows_ FROM n) - count(annual_income_k) FILTER (WHERE NOT isnan(annual_income_k)),
+       count(DISTINCT annual_income_k) FILTER (WHERE NOT isnan(annual_income_k)) FROM s
+UNION ALL SELECT 'spending_score', 5, 'int', count(spending_score), (SELECT rows_ FROM n) - count(spending_score), count(DISTINCT spending_score) FROM s
+UNION ALL SELECT 'mall_code', 6, 'string', count(mall_code), (SELECT rows_ FROM n) - count(mall_code), count(DISTINCT mall_code) FROM s
+UNION ALL SELECT 'registered_at', 7, 'timestamp', count(registered_at), (SELECT rows_ FROM n) - count(registered_at), count(DISTINCT registered_at) FROM s"""
+
+CORRELATION_MATRIX_SQL = CLEANED + """,
+v AS (SELECT CAST(age AS DOUBLE) AS age, annual_income_k, CAST(spending_score AS DOUBLE) AS spending_score FROM c),
+pairs AS (
+  SELECT * FROM (VALUES ('age'), ('annual_income_k'), ('spending_score')) a(x),
+                (VALUES ('age'), ('annual_income_k'), ('spending_score')) b(y)
+),
+long AS (
+  SELECT p.x, p.y,
+         CASE p.x WHEN 'age' THEN v.age WHEN 'annual_income_k' THEN v.annual_income_k ELSE v.spending_score END AS xv,
+         CASE p.y WHEN 'age' THEN v.age WHEN 'annual_income_k' THEN v.annual_income_k ELSE v.spending_score END AS yv
+  FROM pairs p, v
+)
+SELECT x, y,
+       CASE WHEN count(*) >= 2 AND stddev_pop(xv) * stddev_pop(yv) > 0
+            THEN round_even(covar_pop(xv, yv) / (stddev_pop(xv) * stddev_pop(yv)), 2) END AS r
+FROM long WHERE xv IS NOT NULL AND yv IS NOT NULL GROUP BY x, y"""
+
+CLASSIFY_PERSONA_SQL = CLEANED + """,
+q AS (SELECT quantile_cont(annual_income_k, 0.25) AS il, quantile_cont(annual_income_k, 0.75) AS ih,
+             quantile_cont(spending_score, 0.25) AS sl, quantile_cont(spending_score, 0.75) AS sh FROM c),
+b AS (
+  SELECT shopper_id,
+         CASE WHEN annual_income_k < il THEN 'low' WHEN annual_income_k > ih THEN 'high' ELSE 'mid' END AS income_band,
+         CASE WHEN spending_score < sl THEN 'low' WHEN spending_score > sh THEN 'high' ELSE 'mid' END AS spending_band
+  FROM c, q
+)
+SELECT *, CASE
+    WHEN income_band = 'high' AND spending_band = 'high' THEN 'vip'
+    WHEN income_band = 'high' THEN 'saver'
+    WHEN spending_band = 'high' THEN 'impulsive'
+    WHEN income_band = 'low' THEN 'budget'
+    ELSE 'mainstream' END AS persona
+FROM b"""
+
+CLUSTER_BY_NAME_SQL = """
+WITH n AS (SELECT count(*) AS rows_ FROM (SELECT DISTINCT * FROM shoppers)),
+m AS (
+  SELECT config_id, n_clusters, linkage, eps, min_samples, covariance_type,
+         CASE WHEN regexp_replace(lower(algorithm), '[-_ ]', '', 'g') IN ('kmeans', 'agglomerative', 'dbscan', 'gmm')
+              THEN regexp_replace(lower(algorithm), '[-_ ]', '', 'g') END AS method
+  FROM model_configs
+)
+SELECT config_id, method,
+  CASE
+    WHEN method IS NULL THEN 'unknown_algorithm'
+    WHEN method IN ('kmeans', 'agglomerative', 'gmm') AND NOT coalesce(n_clusters >= 2 AND n_clusters < (SELECT rows_ FROM n), false) THEN 'bad_k'
+    WHEN method = 'agglomerative' AND coalesce(linkage, 'ward') NOT IN ('ward', 'complete', 'average', 'single') THEN 'bad_linkage'
+    WHEN method = 'gmm' AND coalesce(covariance_type, 'full') NOT IN ('full', 'tied', 'diag', 'spherical') THEN 'bad_covariance'
+    WHEN method = 'dbscan' AND NOT coalesce(eps, 0.5) > 0 THEN 'bad_eps'
+    WHEN method = 'dbscan' AND NOT coalesce(min_samples, 4) >= 1 THEN 'bad_min_samples'
+  END AS error
+FROM m"""
+
+LIBRARY_SQL.update({
+    "column_profile": COLUMN_PROFILE_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "classify_persona": CLASSIFY_PERSONA_SQL,
+    "cluster_by_name": CLUSTER_BY_NAME_SQL,
+})

@@ -34,8 +34,12 @@ def test_five_centres_get_five_personas(spark):
         [(0, 55.3, 49.5), (1, 86.5, 82.1), (2, 25.7, 79.4), (3, 88.2, 17.1), (4, 26.3, 20.9)],
         "cluster int, income double, spending double",
     )
-    got = {r.cluster: r.persona for r in P.assign_personas(centres).collect()}
+    # Breakpoints are the quartiles of the customers behind those centres.
+    got = {r.cluster: r.persona for r in P.assign_personas(centres, _bp(spark, 41.5, 78, 34.75, 73)).collect()}
     assert got == {0: "mainstream", 1: "vip", 2: "impulsive", 3: "saver", 4: "budget"}
+    # With the centres' own quartiles the two extreme incomes sit on the breakpoints.
+    own = {r.cluster: r.persona for r in P.assign_personas(centres).collect()}
+    assert own[1] == "impulsive" and own[0] == "mainstream"
 
 
 def test_persona_profiles_four_rows(spark):
@@ -90,10 +94,10 @@ def test_cluster_profiles_eight_rows(eight):
 def test_histogram_edges(spark):
     df = spark.createDataFrame([(0.0,), (10.0,), (20.0,), (None,)], "age double")
     got = {r.bin: r for r in PR.histogram(df, ["age"], bins=4).collect()}
-    assert [got[b].count for b in range(1, 5)] == [1, 0, 1, 1]
+    assert [got[b]["count"] for b in range(1, 5)] == [1, 0, 1, 1]
     assert got[4].upper == 20.0 and got[1].lower == 0.0
     const = spark.createDataFrame([(5.0,), (5.0,)], "age double")
-    c = {r.bin: r.count for r in PR.histogram(const, ["age"], bins=3).collect()}
+    c = {r.bin: r["count"] for r in PR.histogram(const, ["age"], bins=3).collect()}
     assert c == {1: 2, 2: 0, 3: 0}
 
 
