@@ -177,3 +177,110 @@ LIBRARY_SQL.update({
     "classify_persona": CLASSIFY_PERSONA_SQL,
     "cluster_by_name": CLUSTER_BY_NAME_SQL,
 })
+
+INTAKE_CELLS = """
+WITH t0 AS (
+  SELECT file_name, line_no,
+         CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS l0
+  FROM intake_lines
+),
+t AS (
+  SELECT file_name, line_no,
+         CASE WHEN suffix(l0, chr(13)) THEN substr(l0, 1, length(l0) - 1) ELSE l0 END AS text
+  FROM t0
+),
+f AS (
+  SELECT file_name, line_no, text,
+         list_transform(string_split(text, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\\1')) AS cells
+  FROM t
+),
+hdr AS (SELECT file_name, cells AS header FROM f WHERE line_no = 1),
+dat AS (SELECT f.file_name, f.line_no, f.cells, hdr.header FROM f JOIN hdr USING (file_name) WHERE f.line_no > 1 AND f.text <> ''),
+cells AS (
+  SELECT file_name, line_no, len(cells) > len(header) AS too_long,
+         trim(CASE WHEN list_position(header, 'CustomerID') BETWEEN 1 AND len(cells) THEN cells[list_position(header, 'CustomerID')] END) AS cid,
+         CASE WHEN list_position(header, 'Genre') BETWEEN 1 AND len(cells) THEN cells[list_position(header, 'Genre')] END AS genre,
+         trim(CASE WHEN list_position(header, 'Age') BETWEEN 1 AND len(cells) THEN cells[list_position(header, 'Age')] END) AS age,
+         trim(CASE WHEN list_position(header, 'Annual Income (k$)') BETWEEN 1 AND len(cells) THEN cells[list_position(header, 'Annual Income (k$)')] END) AS inc,
+         trim(CASE WHEN list_position(header, 'Spending Score (1-100)') BETWEEN 1 AND len(cells) THEN cells[list_position(header, 'Spending Score (1-100)')] END) AS sp
+  FROM dat
+),
+typed AS (
+  SELECT file_name, line_no, too_long,
+         CASE WHEN cid IN ('', 'NA', 'N/A', 'NaN', 'null') THEN NULL ELSE cid END AS cid,
+         CASE WHEN genre IN ('', 'NA', 'N/A', 'NaN', 'null') THEN NULL ELSE genre END AS genre,
+         CASE WHEN age IN ('', 'NA', 'N/A', 'NaN', 'null') THEN NULL ELSE age END AS age,
+         CASE WHEN inc IN ('', 'NA', 'N/A', 'NaN', 'null') THEN NULL ELSE inc END AS inc,
+         CASE WHEN sp IN ('', 'NA', 'N/A', 'NaN', 'null') THEN NULL ELSE sp END AS sp
+  FROM cells
+),
+verdict AS (
+  SELECT files.file_name, coalesce(agg.n, 0) AS data_rows,
+    CASE
+      WHEN coalesce(agg.too_long, false) THEN 'parse_error'
+      WHEN coalesce(agg.n, 0) = 0 THEN 'empty'
+      WHEN NOT list_has_all(coalesce(hdr.header, []), ['CustomerID', 'Genre', 'Age', 'Annual Income (k$)', 'Spending Score (1-100)']) THEN 'missing_columns'
+      WHEN coalesce(agg.bad, false) THEN 'bad_kind'
+    END AS reason
+  FROM (SELECT DISTINCT file_name FROM intake_lines) files
+  LEFT JOIN hdr USING (file_name)
+  LEFT JOIN (
+    SELECT file_name, count(*) AS n, bool_or(too_long) AS too_long,
+           bool_or(   (cid IS NOT NULL AND NOT regexp_full_match(cid, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+                   OR (age IS NOT NULL AND NOT regexp_full_match(age, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+                   OR (inc IS NOT NULL AND NOT regexp_full_match(inc, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+                   OR (sp IS NOT NULL AND NOT regexp_full_match(sp, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))) AS bad
+    FROM typed GROUP BY file_name
+  ) agg USING (file_name)
+)"""
+
+INGEST_CUSTOMER_FILES_SQL = INTAKE_CELLS + """
+SELECT file_name, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason, data_rows FROM verdict"""
+
+PARSE_CUSTOMER_CSV_SQL = INTAKE_CELLS + """
+SELECT typed.file_name, typed.line_no, CAST(CAST(cid AS DECIMAL(38, 10)) AS BIGINT) AS customer_id, genre,
+       CAST(age AS DOUBLE) AS age, CAST(inc AS DOUBLE) AS annual_income_k, CAST(sp AS DOUBLE) AS spending_score
+FROM typed JOIN verdict USING (file_name) WHERE verdict.reason IS NULL"""
+
+MODEL_SCORING = """
+m AS (SELECT * FROM saved_models WHERE model_id = 7001),
+cen AS (
+  SELECT CAST(generate_subscripts(scaled_centers, 1) - 1 AS INTEGER) AS cluster, unnest(scaled_centers) AS c FROM m
+),
+usable AS (SELECT cluster, c FROM cen WHERE NOT isnan(c[1]) AND NOT isnan(c[2])),
+per AS (SELECT p.cluster, p.persona FROM (SELECT unnest(personas) AS p FROM m)),
+zed AS (
+  SELECT v.*, (coalesce(inc, m.preprocessor.medians[1]) - m.preprocessor.means[1]) / m.preprocessor.sds[1] AS z0,
+              (coalesce(sp, m.preprocessor.medians[2]) - m.preprocessor.means[2]) / m.preprocessor.sds[2] AS z1
+  FROM v, m
+),
+dist AS (
+  SELECT zed.*, usable.cluster, sqrt((z0 - c[1]) * (z0 - c[1]) + (z1 - c[2]) * (z1 - c[2])) AS d FROM zed, usable
+),
+best AS (SELECT key, arg_min(cluster, (d, cluster)) AS cluster, min(d) AS distance FROM dist GROUP BY key)"""
+
+SCORE_SIGNUPS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM signups),
+v AS (
+  SELECT request_id AS key, shopper_id, age,
+         CASE WHEN isnan(annual_income_k) THEN NULL ELSE annual_income_k END AS inc, CAST(spending_score AS DOUBLE) AS sp
+  FROM s
+  WHERE (age IS NULL OR age BETWEEN 10 AND 100)
+    AND (annual_income_k IS NULL OR isnan(annual_income_k) OR annual_income_k BETWEEN 1 AND 200)
+    AND (spending_score IS NULL OR spending_score BETWEEN 1 AND 100)
+),""" + MODEL_SCORING + """
+SELECT best.key AS request_id, v.shopper_id, best.cluster, best.distance, per.persona, pc.strategy
+FROM best JOIN v USING (key) LEFT JOIN per USING (cluster) LEFT JOIN persona_catalog pc ON pc.persona = per.persona"""
+
+RESCORE_ALL_SHOPPERS_SQL = CLEANED + """,
+v AS (SELECT shopper_id AS key, annual_income_k AS inc, CAST(spending_score AS DOUBLE) AS sp FROM c),""" + MODEL_SCORING + """
+SELECT best.key AS shopper_id, best.cluster, best.distance, per.persona
+FROM best LEFT JOIN per USING (cluster)"""
+
+LIBRARY_SQL.update({
+    "ingest_customer_files": INGEST_CUSTOMER_FILES_SQL,
+    "parse_customer_csv": PARSE_CUSTOMER_CSV_SQL,
+    "score_signups": SCORE_SIGNUPS_SQL,
+    "score_signup_stream": SCORE_SIGNUPS_SQL,
+    "rescore_all_shoppers": RESCORE_ALL_SHOPPERS_SQL,
+})
