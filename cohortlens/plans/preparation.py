@@ -6,6 +6,8 @@ DataFrame; parameters have the defaults the application uses.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,16 @@ from cohortlens.operators.personas import classify_rows
 from cohortlens.plans.base import customer_base
 from cohortlens.sources.tables import nan_as_null, read_table
 
+log = logging.getLogger(__name__)
+
 
 def deduplicate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct shopper rows; the number removed is logged on the result object."""
+    """Distinct shopper rows; the number of copies removed is logged.
+
+    The count comes from the same persisted group-by as the rows.
+    """
     res = dedup_op(read_table(spark, base_dir, "shoppers"))
+    log.info("deduplicate: removed %d repeated shopper rows", res.removed())
     return res.rows
 
 

@@ -212,3 +212,12 @@ def test_stability_on_blobs(spark):
         ls = ls.unionByName(p)
     aris = [r.ari for r in M.adjusted_rand(ls).collect()]
     assert np.mean(aris) > 0.9
+
+
+def test_single_linkage_threshold_path_matches_tree(spark):
+    rng = np.random.default_rng(12)
+    X = np.vstack([rng.normal(0, 0.4, (60, 2)), rng.normal(5, 0.4, (60, 2)), [[20.0, 20.0], [-9.0, 3.0], [2.5, 30.0]]])
+    pts = points_df(spark, X)
+    got = _labels(H.single_linkage(pts, 4, in_task_limit=10))
+    want = brute_linkage(X, 4, "single")
+    assert [got[i] for i in range(len(X))] == list(want)
