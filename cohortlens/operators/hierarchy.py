@@ -265,7 +265,7 @@ def single_linkage(points: DataFrame, k: int = 5, in_task_limit: int = SINGLE_IN
     ``min_samples = 1`` (grid cells, neighbour-cell links, no all-pairs join), and
     t is found by bisection on the component count.
     """
-    from cohortlens.operators.dbscan import dbscan
+    from cohortlens.operators.dbscan import component_count, dbscan
 
     _check("single", k)
     vec = points.groupBy("features").agg(F.min("shopper_id").alias("min_id")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -282,12 +282,10 @@ def single_linkage(points: DataFrame, k: int = 5, in_task_limit: int = SINGLE_IN
     found = None
     for _ in range(max_rounds):
         mid = (lo + hi) / 2.0
-        lab = dbscan(reps, mid, 1).select("shopper_id", "cluster").persist(StorageLevel.MEMORY_AND_DISK)
-        c = lab.select("cluster").distinct().count()
+        c = component_count(reps, mid)
         if c == k:
-            found = lab
+            found = dbscan(reps, mid, 1).select("shopper_id", "cluster")
             break
-        lab.unpersist()
         if c > k:
             lo = mid
         else:
