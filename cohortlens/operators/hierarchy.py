@@ -46,46 +46,62 @@ class HierarchyError(ValueError):
 def ward_merges(X: np.ndarray, w: np.ndarray) -> list[tuple[float, int, int]]:
     """NN-chain Ward on weighted points: merges as (cost, a, b), cost = rise in SSE.
 
-    The working arrays are compacted whenever half of their entries are merged
-    away, so each nearest-neighbour search scans only live clusters.
+    Coordinates are kept as one array per dimension and every search reuses two
+    scratch arrays; the arrays are compacted whenever half of their clusters have
+    been merged away, so a search scans only live clusters.
     """
-    n = len(X)
+    n, d = X.shape
     ids = np.arange(n)
-    cent = X.astype(np.float64).copy()
+    cols = [X[:, j].astype(np.float64).copy() for j in range(d)]
     size = w.astype(np.float64).copy()
-    active = np.ones(n, dtype=bool)
+    dead = np.zeros(n, dtype=bool)
     pos = {i: i for i in range(n)}
+    cost = np.empty(n)
+    tmp = np.empty(n)
     merges: list[tuple[float, int, int]] = []
     chain: list[int] = []
     remaining = n
-    live_at_compact = n
+    live = n
     while remaining > 1:
-        if remaining * 2 < live_at_compact:
-            keep = np.nonzero(active)[0]
-            ids, cent, size = ids[keep], cent[keep], size[keep]
-            active = np.ones(len(keep), dtype=bool)
+        if remaining * 2 < live:
+            keep = np.nonzero(~dead)[0]
+            ids, size = ids[keep], size[keep]
+            cols = [c[keep] for c in cols]
+            dead = np.zeros(len(keep), dtype=bool)
             pos = {int(v): i for i, v in enumerate(ids)}
-            live_at_compact = remaining
+            cost, tmp = np.empty(len(keep)), np.empty(len(keep))
+            live = remaining
         if not chain:
-            chain.append(int(ids[np.argmax(active)]))
+            chain.append(int(ids[np.argmin(dead)]))
         a = chain[-1]
         ia = pos[a]
-        diff = cent - cent[ia]
-        cost = (size[ia] * size / (size[ia] + size)) * np.einsum("ij,ij->i", diff, diff)
-        cost[~active] = np.inf
+        np.subtract(cols[0], cols[0][ia], out=cost)
+        np.multiply(cost, cost, out=cost)
+        for c in cols[1:]:
+            np.subtract(c, c[ia], out=tmp)
+            np.multiply(tmp, tmp, out=tmp)
+            np.add(cost, tmp, out=cost)
+        sa = size[ia]
+        np.add(size, sa, out=tmp)
+        np.divide(size, tmp, out=tmp)
+        np.multiply(tmp, sa, out=tmp)
+        np.multiply(cost, tmp, out=cost)
+        cost[dead] = np.inf
         cost[ia] = np.inf
         ib = int(np.argmin(cost))
         if len(chain) >= 2 and cost[pos[chain[-2]]] <= cost[ib]:
-            ib = pos[chain[-2]]
             b = chain[-2]
-            c = float(cost[ib])
+            ib = pos[b]
+            c_ab = float(cost[ib])
             chain.pop()
             chain.pop()
             r, o = (ia, ib) if a < b else (ib, ia)
-            cent[r] = (size[ia] * cent[ia] + size[ib] * cent[ib]) / (size[ia] + size[ib])
-            size[r] = size[ia] + size[ib]
-            active[o] = False
-            merges.append((c, a, b))
+            tot = size[ia] + size[ib]
+            for c in cols:
+                c[r] = (size[ia] * c[ia] + size[ib] * c[ib]) / tot
+            size[r] = tot
+            dead[o] = True
+            merges.append((c_ab, a, b))
             remaining -= 1
         else:
             chain.append(int(ids[ib]))

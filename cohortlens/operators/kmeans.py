@@ -56,9 +56,6 @@ class KMeansFit:
     def label_centres(self) -> list[list[float]]:
         return self.assign_centres if self.assign_centres is not None else self.centres
 
-    def label_expr(self, d: int):
-        return nearest_centre_expr(_xs(d), self.centres).getField("cluster")
-
 
 def lloyd_fixed_start(points: DataFrame, starts: list[list[float]], max_iter: int = 300) -> KMeansFit:
     """Lloyd rounds from ``starts``; a centre without points stays where it is.
@@ -346,9 +343,3 @@ def validate_fit_input(points: DataFrame, k: int) -> None:
         raise ClusteringInputError(f"{s['rows_missing']} feature vectors hold missing values")
     if not (isinstance(k, int) and 2 <= k < s["n_rows"]):
         raise ClusteringInputError(f"k must satisfy 2 <= k < {s['n_rows']}, got {k}")
-
-
-def inertia_of(points: DataFrame, centres: list[list[float]]) -> float:
-    d = len(centres[0])
-    dist = nearest_centre_expr(_xs(d), centres).getField("distance")
-    return float(points.agg(F.sum(dist * dist)).first()[0] or 0.0)

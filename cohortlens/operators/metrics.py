@@ -29,7 +29,6 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 METRICS = ["silhouette", "calinski_harabasz", "davies_bouldin", "inertia"]
 HIGHER_IS_BETTER = {"silhouette": True, "calinski_harabasz": True, "davies_bouldin": False, "inertia": False}
@@ -391,14 +390,3 @@ def adjusted_rand(labellings: DataFrame) -> DataFrame:
     den = (A + B) / 2 - E
     ari = F.when(den == 0, F.lit(1.0)).otherwise((sij - E) / den)
     return j.select("labelling_a", "labelling_b", ari.alias("ari"))
-
-
-def metric_type():
-    return T.StructType(
-        [
-            T.StructField("config_id", T.StringType()),
-            T.StructField("metric", T.StringType()),
-            T.StructField("value", T.DoubleType()),
-            T.StructField("available", T.BooleanType()),
-        ]
-    )

@@ -74,24 +74,29 @@ def _long(df: DataFrame, features: list[str], keep: list[str] | None = None) ->
     ).select(*keep, "_kv.feature", F.col("_kv.value").alias("value"))
 
 
-def histogram(df: DataFrame, features: list[str] | None = None, bins: int = 20) -> DataFrame:
+def histogram(df: DataFrame, features: list[str] | None = None, bins: int = 20, group_col: str | None = None) -> DataFrame:
     """Equal-width bins over [min, max] per feature; the maximum falls in the last bin.
 
     All bins are reported, empty ones with count 0; when min = max every value is
-    in bin 1 and the width is 0.
+    in bin 1 and the width is 0. With ``group_col`` the same edges are counted per
+    group; a group gets every bin of each feature it has values for.
     """
     features = PROFILE_FEATURES if features is None else features
-    long = _long(df, features).where(F.col("value").isNotNull())
+    keep = [group_col] if group_col else []
+    long = _long(df, features, keep).where(F.col("value").isNotNull())
     rng = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     b = F.when(F.col("w") == 0, F.lit(1)).otherwise(
         F.least(F.lit(bins), (F.floor((F.col("value") - F.col("lo")) / F.col("w")) + 1).cast("int"))
     )
     # The range table has one row per feature; the adaptive planner broadcasts it.
-    counts = long.join(rng, "feature").groupBy("feature", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    grid = rng.select("feature", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    out = grid.join(counts, ["feature", "bin"], "left")
+    counts = long.join(rng, "feature").groupBy(*keep, "feature", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    # Every bin of every (group, feature) that has values, from an equi-join on feature.
+    pairs = long.select(*keep, "feature").distinct().join(rng.select("feature", "lo", "w"), "feature")
+    grid = pairs.select(*keep, "feature", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    out = grid.join(counts, [*keep, "feature", "bin"], "left")
     return out.select(
+        *keep,
         "feature",
         F.col("bin").cast("int"),
         (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
@@ -200,6 +205,20 @@ def segment_vs_overall(rows: DataFrame, labels: DataFrame, features: list[str] |
     )
 
 
+def segment_vs_overall_wide(comparison: DataFrame) -> DataFrame:
+    """One row per segment, one delta column per feature."""
+    return comparison.groupBy("cluster").pivot("feature").agg(F.first("delta"))
+
+
+def segment_vs_overall_sentences(comparison: DataFrame) -> DataFrame:
+    """A signed sentence per segment and feature, such as '+0.879 sd above average age'."""
+    signed = F.format_string("%+.3f", F.col("delta"))
+    text = F.when(F.col("direction") == "level", F.concat(F.lit("level with average "), F.col("feature"))).otherwise(
+        F.concat(signed, F.lit(" sd "), F.col("direction"), F.lit(" average "), F.col("feature"))
+    )
+    return comparison.select("cluster", "feature", text.alias("sentence"))
+
+
 def feature_separation(rows: DataFrame, labels: DataFrame, features: list[str] | None = None) -> DataFrame:
     """One-way ANOVA per feature across segments (noise a group, NULL skipped).
 

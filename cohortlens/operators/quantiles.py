@@ -25,6 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 2000
+MAX_ACCURACY = 1_000_000
+BRACKET_ROWS = 100_000
+
+
+def accuracy_for(n_rows: int) -> int:
+    """Sketch accuracy keeping a bracket near ``BRACKET_ROWS`` rows (8 n / accuracy)."""
+    return int(min(MAX_ACCURACY, max(DEFAULT_ACCURACY, 8 * n_rows // BRACKET_ROWS)))
 
 
 def exact_percentiles(
@@ -32,13 +39,17 @@ def exact_percentiles(
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """Linear-interpolated percentiles of ``value_col`` (NULL skipped).
 
     Returns one row per group and probability: ``*group_cols, prob, value``.
-    Groups without values give no rows.
+    Groups without values give no rows. Without an ``accuracy`` the sketch is
+    sized from the row count, so a bracket holds at most about 10^5 rows of even
+    the largest group.
     """
+    if accuracy is None:
+        accuracy = accuracy_for(df.count())
     group_cols = list(group_cols)
     added = not group_cols
     if added:
@@ -126,7 +137,7 @@ def exact_percentiles(
 
 
 def percentiles_long(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY,
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int | None = None,
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Exact percentiles of several columns at once: ``*group_cols, feature, prob, value``.
@@ -144,6 +155,8 @@ def percentiles_long(
             )
         ).alias("_kv"),
     ).select(*group_cols, "_kv.feature", F.col("_kv.value").alias("value"))
+    if accuracy is None:
+        accuracy = accuracy_for(df.count())
     return exact_percentiles(long, "value", probs, list(group_cols) + ["feature"], accuracy)
 
 

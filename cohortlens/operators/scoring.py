@@ -8,7 +8,6 @@ narrow projection: no join against the centres, no shuffle, no Python.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,7 +158,3 @@ class SegmentModel:
 
 def model_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/metadata") and path_exists(spark, f"{path}/centres")
-
-
-def is_nan(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v))

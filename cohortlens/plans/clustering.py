@@ -8,7 +8,6 @@ one row per fitted configuration.
 from __future__ import annotations
 
 import json
-import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -245,8 +244,3 @@ def evaluation_suite(spark: SparkSession, base_dir: str, use_configs: bool = Fal
         labs = part if labs is None else labs.unionByName(part)
     labs = labs.persist(StorageLevel.MEMORY_AND_DISK)
     return score_candidates(base, labs, algos, inertia_for=[c for c, a in algos.items() if a == "kmeans"])
-
-
-def parse_algorithm(name: str) -> str | None:
-    n = re.sub(r"[-_ ]", "", (name or "").lower())
-    return n if n in METHODS else None

@@ -20,11 +20,10 @@ from cohortlens.operators import personas as P
 from cohortlens.operators import profiles as PR
 from cohortlens.operators import selection as S
 from cohortlens.operators import validation as V
-from cohortlens.operators.exports import write_csv_folder
 from cohortlens.operators.kmeans import ClusteringInputError, assign, check_feature_matrix, lloyd_fixed_start
 from cohortlens.operators.scoring import SegmentModel, model_exists, validate_models
 from cohortlens.operators.sweep import mark_best
-from cohortlens.plans.base import Z_COLUMNS, CustomerBase, customer_base
+from cohortlens.plans.base import CustomerBase, customer_base
 from cohortlens.session import output_path_for
 from cohortlens.sources.tables import nan_as_null, read_table
 
@@ -318,10 +317,6 @@ def rescore_all_shoppers(spark: SparkSession, base_dir: str, model_id: int = DEF
     return spark.read.parquet(out)
 
 
-def export_labelled(rows: DataFrame, path: str) -> DataFrame:
-    return write_csv_folder(rows, path)
-
-
 def segment_summary_fixed_start(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which segments do the customers form, how big are they, and what persona is each?
 

@@ -145,3 +145,28 @@ def test_clean_shoppers_nan_income(spark):
     df = spark.createDataFrame([(1, float("nan")), (1, float("nan")), (2, 3.0)], "shopper_id long, annual_income_k double")
     got = sorted((r.shopper_id, r.annual_income_k) for r in clean_shoppers(df).collect())
     assert got == [(1, None), (2, 3.0)]
+
+
+def test_read_customer_csv(spark, tmp_path):
+    from cohortlens.sources.csv import CsvParseError, CsvPathError, read_customer_csv
+
+    good = tmp_path / "good.csv"
+    # Made-up customer rows for the test.
+    good.write_text("CustomerID,Genre,Age\n1,Female,30\n2,NA,\n3,Male, 41 \n")
+    df = read_customer_csv(spark, str(good))
+    rows = sorted((r.CustomerID, r.Genre, r.Age) for r in df.collect())
+    assert rows == [(1.0, "Female", 30.0), (2.0, None, None), (3.0, "Male", 41.0)]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("CustomerID,Age\n1,thirty\n")
+    with pytest.raises(CsvParseError, match="Age"):
+        read_customer_csv(spark, str(bad), numeric=["CustomerID", "Age"])
+    with pytest.raises(CsvPathError):
+        read_customer_csv(spark, str(tmp_path / "absent.csv"))
+
+
+def test_histogram_by_group(spark):
+    from cohortlens.operators.profiles import histogram
+
+    df = spark.createDataFrame([(0, 0.0), (0, 10.0), (1, 10.0)], "cluster int, age double")
+    got = {(r.cluster, r.bin): r["count"] for r in histogram(df, ["age"], bins=2, group_col="cluster").collect()}
+    assert got == {(0, 1): 1, (0, 2): 1, (1, 1): 0, (1, 2): 1}
