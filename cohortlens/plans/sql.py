@@ -284,3 +284,73 @@ LIBRARY_SQL.update({
     "score_signup_stream": SCORE_SIGNUPS_SQL,
     "rescore_all_shoppers": RESCORE_ALL_SHOPPERS_SQL,
 })
+
+
+def _lloyd_sql(k: int = 5) -> str:
+    """Recursive CTE replaying fixed-start Lloyd rounds over the standardized features."""
+    anchors = "[[70.0, 40.0], [110.0, 60.0], [30.0, 60.0], [110.0, 20.0], [30.0, 20.0]]"
+    dist = "list_transform({cs}, lambda q: sqrt((x - q[1]) * (x - q[1]) + (y - q[2]) * (y - q[2])))"
+    lab = f"list_position({dist}, list_min({dist})) - 1"
+    new_cs = ", ".join(
+        f"CASE WHEN count(*) FILTER (WHERE lab = {j}) > 0 THEN [avg(x) FILTER (WHERE lab = {j}), avg(y) FILTER (WHERE lab = {j})] ELSE cs[{j + 1}] END"
+        for j in range(k)
+    )
+    return STANDARDIZE_SQL.replace(
+        "SELECT shopper_id, (xi - ai) / si AS income_z, (xs - a_s) / s_s AS spending_z FROM imp, mom",
+        "",
+    ).replace("WITH c AS", "WITH RECURSIVE c AS", 1) + f""",
+z AS (SELECT shopper_id, (xi - ai) / si AS x, (xs - a_s) / s_s AS y FROM imp, mom),
+starts AS (SELECT list_transform(list_slice({anchors}, 1, {k}), lambda p: [(p[1] - ai) / si, (p[2] - a_s) / s_s]) AS cs FROM mom),
+lloyd(it, cs, prev, go) AS (
+  SELECT 0, cs, CAST(NULL AS DOUBLE[][]), true FROM starts
+  UNION ALL
+  SELECT it + 1, [{new_cs}], cs,
+         prev IS NULL OR count(*) FILTER (WHERE lab <> plab) > 0
+  FROM (
+    SELECT l.it, l.cs, l.prev, z.x, z.y,
+           {lab.format(cs="l.cs")} AS lab,
+           CASE WHEN l.prev IS NULL THEN -1 ELSE {lab.format(cs="l.prev")} END AS plab
+    FROM lloyd l, z WHERE l.go AND l.it < 300
+  )
+  GROUP BY it, cs, prev
+),
+fin AS (SELECT cs, prev FROM lloyd WHERE NOT go OR it = 300 ORDER BY it LIMIT 1),
+labelled AS (SELECT z.shopper_id, {lab.format(cs="coalesce(fin.prev, fin.cs)")} AS lab, fin.cs FROM z, fin)"""
+
+
+KMEANS_FIXED_START_SQL = _lloyd_sql(5) + """
+SELECT shopper_id, CAST(lab AS INTEGER) AS cluster, cs[lab + 1][1] AS center_income_z, cs[lab + 1][2] AS center_spending_z
+FROM labelled"""
+
+LIBRARY_SQL["kmeans_fixed_start"] = KMEANS_FIXED_START_SQL
+
+_FIT_PERSONAS = """,
+members AS (SELECT lab, count(*) AS n FROM labelled GROUP BY lab),
+q AS (SELECT quantile_cont(annual_income_k, 0.25) AS il, quantile_cont(annual_income_k, 0.75) AS ih,
+             quantile_cont(spending_score, 0.25) AS sl, quantile_cont(spending_score, 0.75) AS sh FROM c),
+cent AS (
+  SELECT CAST(m.lab AS INTEGER) AS cluster, fin.cs[m.lab + 1] AS center_z,
+         [fin.cs[m.lab + 1][1] * si + ai, fin.cs[m.lab + 1][2] * s_s + a_s] AS center_orig
+  FROM members m, fin, mom
+),
+named AS (
+  SELECT cent.*, CASE
+      WHEN center_orig[1] > ih AND center_orig[2] > sh THEN 'vip'
+      WHEN center_orig[1] > ih THEN 'saver'
+      WHEN center_orig[2] > sh THEN 'impulsive'
+      WHEN center_orig[1] < il THEN 'budget'
+      ELSE 'mainstream' END AS persona
+  FROM cent, q
+)"""
+
+TRAIN_SEGMENT_MODEL_SQL = _lloyd_sql(5) + _FIT_PERSONAS + """
+SELECT cluster, center_z, center_orig, persona, '0.2.0' AS model_version, 'kmeans' AS algorithm,
+       ['annual_income_k', 'spending_score'] AS feature_names, [mi, ms] AS medians, [ai, a_s] AS means, [si, s_s] AS sds
+FROM named, med, mom"""
+
+SEGMENT_CUSTOMERS_FIXED_START_SQL = _lloyd_sql(5) + _FIT_PERSONAS + """
+SELECT labelled.shopper_id, CAST(labelled.lab AS INTEGER) AS cluster, named.persona
+FROM labelled JOIN named ON named.cluster = labelled.lab"""
+
+LIBRARY_SQL["train_segment_model"] = TRAIN_SEGMENT_MODEL_SQL
+LIBRARY_SQL["segment_customers_fixed_start"] = SEGMENT_CUSTOMERS_FIXED_START_SQL
