@@ -8,12 +8,13 @@ costs no more than any other. Medians use the two-pass exact percentile of
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.stats import f_sf_col
-from cohortlens.operators.quantiles import percentiles_long
+from cohortlens.operators.quantiles import accuracy_for, percentiles_long
 
 PROFILE_FEATURES = ["age", "annual_income_k", "spending_score"]
 
@@ -153,7 +154,10 @@ def top_category(df: DataFrame, group_col: str, column: str = "genre") -> DataFr
 def cluster_profiles(rows: DataFrame, labels: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Per segment (noise included) and feature: size, share, mean, median, min, max, sample sd, top genre."""
     features = PROFILE_FEATURES if features is None else features
-    lab = rows.join(labels, "shopper_id")
+    # The labelled rows feed five passes (size, moments, sketch, bracket, top
+    # genre), so they are joined once and kept.
+    lab = rows.join(labels, "shopper_id").persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = lab.count()
     # One label per cleaned row, so the sizes add up to all rows; the window runs
     # over one row per segment.
     sizes = lab.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"))
@@ -165,7 +169,7 @@ def cluster_profiles(rows: DataFrame, labels: DataFrame, features: list[str] | N
         F.max("value").alias("max"),
         F.stddev_samp("value").alias("sd"),
     )
-    med = percentiles_long(lab, features, [0.5], group_cols=["cluster"]).select(
+    med = percentiles_long(lab, features, [0.5], accuracy=accuracy_for(n_rows), group_cols=["cluster"]).select(
         "cluster", "feature", F.col("value").alias("median")
     )
     top = top_category(lab, "cluster")

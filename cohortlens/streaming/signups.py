@@ -32,14 +32,14 @@ def start_scoring(spark: SparkSession, base_dir: str, model_id: int = DEFAULT_MO
     model = scoring_model(spark, base_dir, model_id)
     catalog = read_table(spark, base_dir, "persona_catalog").select("persona", "strategy")
     out_dir = out_dir or output_path_for(spark, "signup-stream", base_dir)
-    schema = read_table(spark, base_dir, "signups").schema
+    # The table may be one file or many (later drops); a glob picks all of them.
+    source = f"{base_dir.rstrip('/')}/signups*.parquet"
+    schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # The file source watches a folder; the table's files are picked by name.
     stream = (
-        reader.option("pathGlobFilter", "signups*.parquet")
-        .parquet(base_dir.rstrip("/"))
+        reader.parquet(source)
         .withWatermark("received_at", watermark)
         .dropDuplicatesWithinWatermark(["request_id"])
     )
