@@ -354,3 +354,31 @@ FROM labelled JOIN named ON named.cluster = labelled.lab"""
 
 LIBRARY_SQL["train_segment_model"] = TRAIN_SEGMENT_MODEL_SQL
 LIBRARY_SQL["segment_customers_fixed_start"] = SEGMENT_CUSTOMERS_FIXED_START_SQL
+
+ONE_HOT_SQL = CLEANED + """,
+m AS (SELECT genre AS mode_value FROM c WHERE genre IS NOT NULL GROUP BY genre
+      ORDER BY count(*) DESC, genre COLLATE "C" ASC LIMIT 1),
+vocab AS (SELECT list(g ORDER BY g COLLATE "C") AS v FROM (SELECT DISTINCT coalesce(genre, mode_value) AS g FROM c, m)),
+s AS (SELECT DISTINCT * FROM signups)
+SELECT request_id, v AS vocabulary,
+       list_transform(v, lambda w: CASE WHEN coalesce(s.genre, m.mode_value) = w THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS encoding
+FROM s, vocab, m"""
+
+PREPROCESS_SQL = CLEANED + """,
+m AS (SELECT genre AS mode_value FROM c WHERE genre IS NOT NULL GROUP BY genre
+      ORDER BY count(*) DESC, genre COLLATE "C" ASC LIMIT 1),
+vocab AS (SELECT list(g ORDER BY g COLLATE "C") AS v FROM (SELECT DISTINCT coalesce(genre, mode_value) AS g FROM c, m)),
+med AS (SELECT quantile_cont(age, 0.5) AS ma, quantile_cont(annual_income_k, 0.5) AS mi, quantile_cont(spending_score, 0.5) AS ms FROM c),
+imp AS (SELECT c.shopper_id, coalesce(genre, mode_value) AS g, coalesce(CAST(age AS DOUBLE), ma) AS xa,
+               coalesce(annual_income_k, mi) AS xi, coalesce(CAST(spending_score AS DOUBLE), ms) AS xs FROM c, med, m),
+mom AS (SELECT avg(xa) AS aa, CASE WHEN stddev_pop(xa) = 0 THEN 1 ELSE stddev_pop(xa) END AS sa,
+               avg(xi) AS ai, CASE WHEN stddev_pop(xi) = 0 THEN 1 ELSE stddev_pop(xi) END AS si,
+               avg(xs) AS a_s, CASE WHEN stddev_pop(xs) = 0 THEN 1 ELSE stddev_pop(xs) END AS s_s FROM imp)
+SELECT shopper_id,
+       list_concat([(xa - aa) / sa, (xi - ai) / si, (xs - a_s) / s_s],
+                   list_transform(v, lambda w: CASE WHEN g = w THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)) AS features,
+       list_concat(['age', 'annual_income_k', 'spending_score'], list_transform(v, lambda w: 'genre_' || w)) AS feature_names
+FROM imp, mom, vocab"""
+
+LIBRARY_SQL["one_hot"] = ONE_HOT_SQL
+LIBRARY_SQL["preprocess"] = PREPROCESS_SQL
