@@ -371,22 +371,45 @@ def _pairs(c):
 
 
 def adjusted_rand(labellings: DataFrame) -> DataFrame:
-    """ARI for every unordered pair of labellings (a < b by name), noise an ordinary label."""
-    la = labellings.select(F.col("config_id").alias("labelling_a"), "shopper_id", F.col("cluster").alias("ca"))
-    lb = labellings.select(F.col("config_id").alias("labelling_b"), "shopper_id", F.col("cluster").alias("cb"))
-    cont = (
-        la.join(lb, "shopper_id")
-        .where(F.col("labelling_a") < F.col("labelling_b"))
-        .groupBy("labelling_a", "labelling_b", "ca", "cb")
-        .agg(F.count(F.lit(1)).alias("nij"))
+    """ARI for every unordered pair of labellings (a < b by name), noise an ordinary label.
+
+    The long table is turned into one row per shopper with a label per
+    labelling (one shuffle), then :func:`adjusted_rand_wide` does the rest.
+    """
+    names = [r["config_id"] for r in labellings.select("config_id").distinct().orderBy("config_id").collect()]
+    wide = labellings.groupBy("shopper_id").agg(
+        *[F.max(F.when(F.col("config_id") == n, F.col("cluster"))).alias(f"_l{i}") for i, n in enumerate(names)]
     )
-    pair_sum = cont.groupBy("labelling_a", "labelling_b").agg(F.sum(_pairs(F.col("nij"))).alias("sij"), F.sum("nij").alias("n"))
-    amarg = cont.groupBy("labelling_a", "labelling_b", "ca").agg(F.sum("nij").alias("ai")).groupBy("labelling_a", "labelling_b").agg(F.sum(_pairs(F.col("ai"))).alias("A"))
-    bmarg = cont.groupBy("labelling_a", "labelling_b", "cb").agg(F.sum("nij").alias("bj")).groupBy("labelling_a", "labelling_b").agg(F.sum(_pairs(F.col("bj"))).alias("B"))
-    j = pair_sum.join(amarg, ["labelling_a", "labelling_b"]).join(bmarg, ["labelling_a", "labelling_b"])
+    return adjusted_rand_wide(wide, [f"_l{i}" for i in range(len(names))], names)
+
+
+def adjusted_rand_wide(rows: DataFrame, label_cols: list[str], names: list[str] | None = None) -> DataFrame:
+    """ARI for every pair of label columns of the same rows.
+
+    Each row emits one (pair, label, label) key per pair of columns; Spark's
+    map-side aggregation collapses them into contingency counts before the
+    shuffle, so only the small tables move. Sums are exact integers.
+    """
+    names = label_cols if names is None else names
+    pairs = [(i, j) for i in range(len(label_cols)) for j in range(i + 1, len(label_cols))]
+    cells = rows.select(
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(label_cols[i]).alias("ca"), F.col(label_cols[j]).alias("cb"))
+                for i, j in pairs
+            ])
+        ).alias("p")
+    ).select("p.*")
+    cont = cells.groupBy("i", "j", "ca", "cb").agg(F.count(F.lit(1)).alias("nij"))
+    keys = ["i", "j"]
+    pair_sum = cont.groupBy(*keys).agg(F.sum(_pairs(F.col("nij"))).alias("sij"), F.sum("nij").alias("n"))
+    amarg = cont.groupBy(*keys, "ca").agg(F.sum("nij").alias("ai")).groupBy(*keys).agg(F.sum(_pairs(F.col("ai"))).alias("A"))
+    bmarg = cont.groupBy(*keys, "cb").agg(F.sum("nij").alias("bj")).groupBy(*keys).agg(F.sum(_pairs(F.col("bj"))).alias("B"))
+    j = pair_sum.join(amarg, keys).join(bmarg, keys)
     sij, A, B = (F.col(c).cast("double") for c in ("sij", "A", "B"))
     n = F.col("n").cast("double")
     E = A * B / (n * (n - 1) / 2)
     den = (A + B) / 2 - E
     ari = F.when(den == 0, F.lit(1.0)).otherwise((sij - E) / den)
-    return j.select("labelling_a", "labelling_b", ari.alias("ari"))
+    name_of = F.create_map(*[x for k, nm in enumerate(names) for x in (F.lit(k), F.lit(nm))])
+    return j.select(name_of[F.col("i")].alias("labelling_a"), name_of[F.col("j")].alias("labelling_b"), ari.alias("ari"))

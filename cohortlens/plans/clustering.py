@@ -17,6 +17,7 @@ from cohortlens.operators import hierarchy as H
 from cohortlens.operators import metrics as M
 from cohortlens.operators.dbscan import dbscan as dbscan_op
 from cohortlens.operators.gmm import fit_gmm, gmm_labels
+from cohortlens.functions.geometry import nearest_centre_expr
 from cohortlens.operators.kmeans import assign, canonical_order, kmeans_best_of, kmeans_restarts, validate_fit_input
 from cohortlens.plans.base import customer_base
 from cohortlens.sources.tables import read_table
@@ -76,16 +77,18 @@ def cluster_stability(spark: SparkSession, base_dir: str, k: int = 5, n_runs: in
     seeds = list(range(n_runs)) if seeds is None else list(seeds)
     specs = [(k, s * 1000 + i) for s in seeds for i in range(n_init)]
     fits = kmeans_restarts(pts, specs)
-    labs = None
+    # Every run labels the same rows, so the labels are columns of one projection:
+    # no shuffle before the pairwise contingency counts.
+    cols = []
     for j, s in enumerate(seeds):
         runs = fits[j * n_init:(j + 1) * n_init]
         f = min(runs, key=lambda r: r.inertia)
-        part = assign(pts, f.centres).select(F.lit(f"seed_{s:06d}").alias("config_id"), "shopper_id", "cluster")
-        labs = part if labs is None else labs.unionByName(part)
+        cols.append(nearest_centre_expr([F.col("features")[i] for i in range(len(f.centres[0]))], f.centres).getField("cluster").alias(f"r{j}"))
     if len(seeds) < 2:
         stats = spark.createDataFrame([(len(seeds), 0.0, 0.0, 0.0, 0.0)], "n_runs int, mean_ari double, min_ari double, max_ari double, sd_ari double")
     else:
-        ari = M.adjusted_rand(labs.persist(StorageLevel.MEMORY_AND_DISK))
+        wide = pts.select(*cols)
+        ari = M.adjusted_rand_wide(wide, [f"r{j}" for j in range(len(seeds))], [f"seed_{s}" for s in seeds])
         stats = ari.agg(
             F.lit(len(seeds)).alias("n_runs"), F.avg("ari").alias("mean_ari"), F.min("ari").alias("min_ari"),
             F.max("ari").alias("max_ari"), F.stddev_pop("ari").alias("sd_ari"),
