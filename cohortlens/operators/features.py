@@ -182,6 +182,18 @@ class FittedPreprocessor:
             return F.array().cast("array<double>")
         return F.concat(*parts) if len(parts) > 1 else parts[0]
 
+    def inverse_transform_centres(self, centres: list[list[float]]) -> list[list[float]]:
+        """Centres from standardized back to original units (``z * sd + mean``).
+
+        Only a purely numeric preprocessor can be inverted: categories have no
+        inverse and a preprocessor without numerics has nothing to invert.
+        """
+        if self.categorical:
+            raise ValueError("cannot invert a preprocessor with categorical features")
+        if self.scaler is None or not self.numeric:
+            raise ValueError("the preprocessor has no numeric features to invert")
+        return [[z * s + m for z, m, s in zip(c, self.scaler.means, self.scaler.sds)] for c in centres]
+
     def transform(self, df: DataFrame, id_col: str = ID_COLUMN) -> DataFrame:
         return df.select(
             id_col,
@@ -220,6 +232,11 @@ class CustomerPreprocessor:
             raise NotFittedError("the preprocessor must be fitted before it is applied")
         return self.fitted.transform(df, id_col)
 
+    def inverse_transform_centres(self, centres: list[list[float]]) -> list[list[float]]:
+        if self.fitted is None:
+            raise NotFittedError("the preprocessor must be fitted before centres can be mapped back")
+        return self.fitted.inverse_transform_centres(centres)
+
     def fit_transform(self, df: DataFrame, id_col: str = ID_COLUMN) -> DataFrame:
         self.fit(df)
         return self.transform(df, id_col)

@@ -8,6 +8,7 @@ one row per fitted configuration.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from cohortlens.operators.kmeans import assign, canonical_order, kmeans_best_of,
 from cohortlens.plans.base import customer_base
 from cohortlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 METHODS = ["kmeans", "agglomerative", "dbscan", "gmm"]
 
 
@@ -44,14 +47,19 @@ def kmeans(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42, n_ini
     )
 
 
-def k_sweep(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10, seed: int = 42, n_init: int = 10) -> DataFrame:
-    """Elbow curve and silhouette for k = k_min..k_max; all fits advance in shared scans."""
+def k_sweep(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10, seed: int = 42, n_init: int = 10,
+            ks: list[int] | None = None) -> DataFrame:
+    """Elbow curve and silhouette for k = k_min..k_max (or any list ``ks``); all fits share scans."""
     base = customer_base(spark, base_dir)
     n = base.n
-    if not (2 <= k_min <= k_max < n):
-        raise ValueError(f"need 2 <= k_min <= k_max < {n}")
+    if ks is None:
+        if not (2 <= k_min <= k_max < n):
+            raise ValueError(f"need 2 <= k_min <= k_max < {n}")
+        ks = list(range(k_min, k_max + 1))
+    elif not ks or any(not (2 <= k < n) for k in ks):
+        raise ValueError(f"every k must satisfy 2 <= k < {n}")
     pts = base.vectors()
-    specs = [(k, seed * 1000 + i) for k in range(k_min, k_max + 1) for i in range(n_init)]
+    specs = [(k, seed * 1000 + i) for k in sorted(set(ks)) for i in range(n_init)]
     fits = kmeans_restarts(pts, specs)
     best = {}
     for (k, _), f in zip(specs, fits):
@@ -217,6 +225,14 @@ STANDARD_CANDIDATES = [
 ]
 
 
+def display_name(algorithm: str) -> str:
+    """Reader-facing name of an algorithm key, such as 'Agglomerative (Ward)'."""
+    names = {"kmeans": "K-Means", "dbscan": "DBSCAN", "gmm": "Gaussian Mixture"}
+    if algorithm.startswith("agglomerative_"):
+        return f"Agglomerative ({algorithm.split('_', 1)[1].capitalize()})"
+    return names.get(algorithm, algorithm)
+
+
 def evaluation_suite(spark: SparkSession, base_dir: str, use_configs: bool = False) -> DataFrame:
     """Fit and compare the standard candidates (or the configured ones), skipping failed or empty fits."""
     from cohortlens.plans.segmentation import score_candidates
@@ -246,4 +262,10 @@ def evaluation_suite(spark: SparkSession, base_dir: str, use_configs: bool = Fal
         part = lab.select(F.lit(cid).alias("config_id"), "shopper_id", "cluster")
         labs = part if labs is None else labs.unionByName(part)
     labs = labs.persist(StorageLevel.MEMORY_AND_DISK)
-    return score_candidates(base, labs, algos, inertia_for=[c for c, a in algos.items() if a == "kmeans"])
+    scored = score_candidates(base, labs, algos, inertia_for=[c for c, a in algos.items() if a == "kmeans"])
+    shown = {cid: display_name(f"agglomerative_{(p.get('linkage') or 'ward')}" if m == "agglomerative" else m)
+             for cid, m, p in cands if cid in named}
+    names = spark.createDataFrame(list(shown.items()), "config_id string, display_name string")
+    if skipped:
+        log.warning("evaluation suite skipped: %s", json.dumps(skipped))
+    return scored.join(F.broadcast(names), "config_id")

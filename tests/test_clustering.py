@@ -221,3 +221,26 @@ def test_single_linkage_threshold_path_matches_tree(spark):
     got = _labels(H.single_linkage(pts, 4, in_task_limit=10))
     want = brute_linkage(X, 4, "single")
     assert [got[i] for i in range(len(X))] == list(want)
+
+
+@pytest.mark.parametrize("metric", ["manhattan", "chebyshev", "cosine"])
+def test_dbscan_other_metrics_match_brute_force(spark, metric):
+    rng = np.random.default_rng(3)
+    X = np.round(np.vstack([rng.normal(1, 0.3, (80, 2)), rng.normal(3, 0.3, (60, 2)), rng.uniform(0.5, 4, (30, 2))]), 1)
+    eps, ms = (0.02, 4) if metric == "cosine" else (0.4, 4)
+    got = {r.shopper_id: (r.cluster, r.is_core) for r in dbscan(points_df(spark, X), eps, ms, metric).collect()}
+    if metric == "manhattan":
+        D = np.abs(X[:, None] - X[None]).sum(-1)
+    elif metric == "chebyshev":
+        D = np.abs(X[:, None] - X[None]).max(-1)
+    else:
+        U = X / np.linalg.norm(X, axis=1, keepdims=True)
+        D = np.sqrt(((U[:, None] - U[None]) ** 2).sum(-1))
+        eps = np.sqrt(2 * eps)
+    N = D <= eps
+    core = N.sum(1) >= ms
+    assert all(got[i][1] == core[i] for i in range(len(X)))
+    for i in np.nonzero(core)[0]:
+        assert {got[j][0] for j in np.nonzero(N[i] & core)[0]} == {got[i][0]}
+    with pytest.raises(DBSCANParameterError):
+        dbscan(points_df(spark, X), 0.5, 4, "hamming")

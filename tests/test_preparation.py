@@ -170,3 +170,17 @@ def test_histogram_by_group(spark):
     df = spark.createDataFrame([(0, 0.0), (0, 10.0), (1, 10.0)], "cluster int, age double")
     got = {(r.cluster, r.bin): r["count"] for r in histogram(df, ["age"], bins=2, group_col="cluster").collect()}
     assert got == {(0, 1): 1, (0, 2): 1, (1, 1): 0, (1, 2): 1}
+
+
+def test_inverse_transform_refusals(spark):
+    rows = [(1, "Male", 20, 30.0, 40), (2, "Female", 40, 50.0, 60)]
+    df = spark.createDataFrame(rows, "shopper_id long, genre string, age int, annual_income_k double, spending_score int")
+    numeric = FE.CustomerPreprocessor(numeric=["annual_income_k", "spending_score"], categorical=[])
+    with pytest.raises(FE.NotFittedError):
+        numeric.inverse_transform_centres([[0.0, 0.0]])
+    numeric.fit(df)
+    assert numeric.inverse_transform_centres([[0.0, 0.0], [1.0, -1.0]]) == [[40.0, 50.0], [50.0, 40.0]]
+    mixed = FE.CustomerPreprocessor()
+    mixed.fit(df)
+    with pytest.raises(ValueError, match="categorical"):
+        mixed.inverse_transform_centres([[0.0, 0.0, 0.0, 1.0, 0.0]])
