@@ -100,6 +100,97 @@ def lloyd_fixed_start(points: DataFrame, starts: list[list[float]], max_iter: in
     return fit
 
 
+def lloyd_fixed_start_many(points: DataFrame, starts: list[list[list[float]]], max_iter: int = 300) -> list[KMeansFit]:
+    """Several fixed-start Lloyd fits advanced together, one scan per round.
+
+    Same rule as :func:`lloyd_fixed_start` for each fit: stop after the first
+    round that changes no label; an empty centre stays where it is.
+    """
+    d = len(starts[0][0])
+    wp = weighted_points(points, d).persist(StorageLevel.MEMORY_AND_DISK)
+    fits = [{"id": i, "cur": [list(map(float, c)) for c in st], "prev": None, "done": False, "iters": 0, "result": None}
+            for i, st in enumerate(starts)]
+    for _ in range(max_iter):
+        active = [f for f in fits if not f["done"]]
+        if not active:
+            break
+        rows = _lloyd_round_scan(wp, active, d)
+        for f in active:
+            f["iters"] += 1
+            new = [list(c) for c in f["cur"]]
+            changed = 0.0
+            for r in rows.get(f["id"], []):
+                if r["n"] > 0:
+                    new[int(r["cl"])] = [r[f"s{j}"] / r["n"] for j in range(d)]
+                changed += r["chg"]
+            if f["prev"] is not None and changed == 0:
+                f["result"] = KMeansFit(new, f["iters"], assign_centres=f["cur"])
+                f["done"] = True
+            else:
+                f["prev"], f["cur"] = f["cur"], new
+    wp.unpersist()
+    out = []
+    for f in fits:
+        if f["result"] is None:
+            f["result"] = KMeansFit(f["cur"], f["iters"], assign_centres=f["prev"] if f["prev"] is not None else f["cur"])
+        out.append(f["result"])
+    return out
+
+
+def _lloyd_round_scan(wp: DataFrame, fits: list[dict], d: int) -> dict[int, list]:
+    """Per fit and cluster: weight and sums under the current centres, plus label changes."""
+    spark = wp.sparkSession
+    payload = [(f["id"], np.asarray(f["cur"], dtype=np.float64),
+                None if f["prev"] is None else np.asarray(f["prev"], dtype=np.float64)) for f in fits]
+    bc = spark.sparkContext.broadcast(payload)
+
+    def nearest(X, C):
+        # Euclidean distances compared as in the column expressions; lowest id on a tie.
+        D = np.sqrt(_sqdist(X, C))
+        return np.argmin(D, axis=1)
+
+    def part(it):
+        out = []
+        acc: dict[int, tuple] = {}
+        for pdf in it:
+            if pdf.empty:
+                continue
+            X = _stack(pdf["features"])
+            w = pdf["w"].to_numpy(dtype=np.float64)
+            for fid, C, P in bc.value:
+                lab = nearest(X, C)
+                k = C.shape[0]
+                n = np.bincount(lab, weights=w, minlength=k)
+                s = np.stack([np.bincount(lab, weights=w * X[:, j], minlength=k) for j in range(d)], axis=1)
+                chg = np.zeros(k)
+                if P is not None:
+                    moved = nearest(X, P) != lab
+                    chg = np.bincount(lab, weights=w * moved, minlength=k)
+                if fid in acc:
+                    a = acc[fid]
+                    acc[fid] = (a[0] + n, a[1] + s, a[2] + chg)
+                else:
+                    acc[fid] = (n, s, chg)
+        for fid, (n, s, chg) in acc.items():
+            for c in range(len(n)):
+                out.append((fid, c, float(n[c]), s[c].tolist(), float(chg[c])))
+        if out:
+            yield pd.DataFrame(out, columns=["fid", "cl", "n", "s", "chg"])
+
+    res = (
+        wp.mapInPandas(part, "fid long, cl int, n double, s array<double>, chg double")
+        .select("fid", "cl", "n", "chg", *[F.col("s")[j].alias(f"s{j}") for j in range(d)])
+        .groupBy("fid", "cl")
+        .agg(F.sum("n").alias("n"), F.sum("chg").alias("chg"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
+        .collect()
+    )
+    bc.unpersist()
+    by: dict[int, list] = {}
+    for r in res:
+        by.setdefault(int(r["fid"]), []).append(r)
+    return by
+
+
 # ----------------------------------------------------------------- batched restarts
 
 _M64 = np.uint64(0xFFFFFFFFFFFFFFFF)

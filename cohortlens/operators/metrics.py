@@ -222,13 +222,24 @@ def distance_sums(points: DataFrame, labellings: DataFrame, block_size: int = BL
     return sums, wp, slots
 
 
+def _scorable(labellings: DataFrame, guard: DataFrame) -> tuple[DataFrame, bool]:
+    """Only labellings with two or more non-noise labels need pairwise work."""
+    ok = [r["config_id"] for r in guard.where(F.col("n_clusters") >= 2).select("config_id").collect()]
+    return labellings.where(F.col("config_id").isin(ok)) if ok else labellings.limit(0), bool(ok)
+
+
 def silhouette(points: DataFrame, labellings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Exact mean silhouette per labelling (Euclidean; noise is a cluster)."""
     spark = points.sparkSession
-    sums, wp, slots = distance_sums(points, labellings, block_size)
+    guard = labelling_guard(labellings).persist(StorageLevel.MEMORY_AND_DISK)
+    scorable, any_ok = _scorable(labellings, guard)
+    if not any_ok:
+        empty = spark.createDataFrame([], "config_id string, value double")
+        return _metric_rows(empty, guard, "silhouette")
+    sums, wp, slots = distance_sums(points, scorable, block_size)
     rows = sums.join(wp.select("vid", "W"), "vid")
     value = _silhouette_from_sums(spark, rows, slots)
-    return _metric_rows(value, labelling_guard(labellings), "silhouette")
+    return _metric_rows(value, guard, "silhouette")
 
 
 def _slot_groups(slots: pd.DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
@@ -301,13 +312,18 @@ def silhouette_sampled(
     available, estimated.
     """
     spark = points.sparkSession
+    all_labellings = labellings
+    guard = labelling_guard(labellings).persist(StorageLevel.MEMORY_AND_DISK)
+    labellings, any_ok = _scorable(labellings, guard)
+    if not any_ok:
+        empty = spark.createDataFrame([], "config_id string, value double")
+        return _metric_rows(empty, guard, "silhouette").withColumn("estimated", F.lit(False))
     slots = _slots(labellings)
     n_slots = len(slots)
     ids = points.select("shopper_id")
     n = ids.count()
-    guard = labelling_guard(labellings)
     if n <= sample_size:
-        exact = silhouette(points, labellings)
+        exact = silhouette(points, all_labellings)
         return exact.withColumn("estimated", F.lit(False))
     # Hash threshold on 2^-63-scaled hashes; widened until the sample is large enough.
     frac = min(1.0, 1.3 * sample_size / n)
@@ -319,7 +335,7 @@ def silhouette_sampled(
             break
         frac = min(1.0, frac * 1.5)
     if frac >= 1.0:
-        return silhouette(points, labellings).withColumn("estimated", F.lit(False))
+        return silhouette(points, all_labellings).withColumn("estimated", F.lit(False))
     sample_rows = chosen.select("shopper_id", "features").collect()
     pos = {r["shopper_id"]: i for i, r in enumerate(sample_rows)}
     A = np.asarray([r["features"] for r in sample_rows], dtype=np.float64)

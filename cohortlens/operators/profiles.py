@@ -26,7 +26,7 @@ def _missing(field: T.StructField):
     return c.isNull()
 
 
-def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.015) -> DataFrame:
     """Per column: position, Spark SQL type, non-missing, missing, distinct non-missing.
 
     Missing is NULL or NaN. With ``approx`` the distinct count is HyperLogLog++

@@ -20,7 +20,7 @@ from cohortlens.operators import personas as P
 from cohortlens.operators import profiles as PR
 from cohortlens.operators import selection as S
 from cohortlens.operators import validation as V
-from cohortlens.operators.kmeans import ClusteringInputError, assign, check_feature_matrix, lloyd_fixed_start
+from cohortlens.operators.kmeans import ClusteringInputError, assign, check_feature_matrix, lloyd_fixed_start, lloyd_fixed_start_many
 from cohortlens.operators.scoring import SegmentModel, model_exists, validate_models
 from cohortlens.operators.sweep import mark_best
 from cohortlens.plans.base import CustomerBase, customer_base
@@ -55,12 +55,15 @@ def kmeans_fixed_start(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fixed_start_candidates(base: CustomerBase, ks=(2, 3, 4, 5)):
-    spark = base.spark
-    out = {}
-    for k in ks:
-        fit, labels = fixed_start_fit(base, k)
-        out[k] = (fit, labels)
-    return out
+    """Fixed-start fits for each k, advanced together and kept on the base for reuse."""
+    cache = base.__dict__.setdefault("_fixed_fits", {})
+    todo = [k for k in ks if k not in cache]
+    if todo:
+        pts = base.vectors()
+        fits = lloyd_fixed_start_many(pts, [base.anchor_starts(k) for k in todo])
+        for k, fit in zip(todo, fits):
+            cache[k] = (fit, assign(pts, fit.label_centres).persist(StorageLevel.MEMORY_AND_DISK))
+    return {k: cache[k] for k in ks}
 
 
 def _labelling_set(named: dict[str, DataFrame]) -> DataFrame:
@@ -71,6 +74,36 @@ def _labelling_set(named: dict[str, DataFrame]) -> DataFrame:
     return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def metric_rows(base: CustomerBase, labs: DataFrame, inertia_for: list[str]) -> DataFrame:
+    """Long metric rows (silhouette, Calinski-Harabasz, Davies-Bouldin, inertia) of a labelling set.
+
+    Inertia is kept only for the labellings in ``inertia_for`` (nearest-centre models).
+    """
+    pts = base.vectors()
+    mom = M.cluster_moments(pts, labs, 2).persist(StorageLevel.MEMORY_AND_DISK)
+    inert = M.inertia(pts, labs, 2, mom)
+    inert = inert.withColumn("value", F.when(F.col("config_id").isin(*inertia_for) if inertia_for else F.lit(False), F.col("value")))
+    inert = inert.withColumn("available", F.col("value").isNotNull())
+    return (
+        M.silhouette(pts, labs)
+        .unionByName(M.calinski_harabasz(pts, labs, 2, mom))
+        .unionByName(M.davies_bouldin(pts, labs, 2, mom))
+        .unionByName(inert)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+
+def _fixed_start_scores(base: CustomerBase):
+    """Labelling set ``kmeans_k2..k5`` of the fixed-start fits and its metric rows (cached)."""
+    cache = base.__dict__.setdefault("_fixed_scores", {})
+    if "rows" not in cache:
+        cands = _fixed_start_candidates(base)
+        labs = _labelling_set({f"kmeans_k{k}": lab for k, (_, lab) in cands.items()})
+        cache["labs"] = labs
+        cache["rows"] = metric_rows(base, labs, [f"kmeans_k{k}" for k in cands])
+    return cache["labs"], cache["rows"]
+
+
 def elbow_curve_fixed_start(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inertia and silhouette for k = 2..5 from fixed starts, best silhouette marked."""
     base = customer_base(spark, base_dir)
@@ -86,8 +119,10 @@ def elbow_curve_fixed_start(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count_distinct("cluster").alias("n_clusters"), F.sum(dist * dist).alias("inertia")
         ).first()
         rows.append((k, int(agg["n_clusters"]), float(agg["inertia"] or 0.0)))
-    labs = _labelling_set({f"k{k}": lab for k, (_, lab) in cands.items()})
-    sil = M.silhouette(pts, labs).select(F.substring("config_id", 2, 2).cast("int").alias("k"), F.col("value").alias("silhouette"))
+    _, scores = _fixed_start_scores(base)
+    sil = scores.where(F.col("metric") == "silhouette").select(
+        F.regexp_extract("config_id", r"(\d+)$", 1).cast("int").alias("k"), F.col("value").alias("silhouette")
+    )
     curve = spark.createDataFrame(rows, "k int, n_clusters int, inertia double").join(sil, "k", "left")
     return mark_best(curve).select("k", "n_clusters", "inertia", "silhouette", "best")
 
@@ -97,34 +132,24 @@ def evaluation_suite_fixed_start(spark: SparkSession, base_dir: str) -> DataFram
     from cohortlens.operators.dbscan import dbscan
 
     base = customer_base(spark, base_dir)
-    cands = _fixed_start_candidates(base)
-    named = {f"kmeans_k{k}": lab for k, (_, lab) in cands.items()}
-    db = dbscan(base.vectors(), eps=5.0, min_samples=4).select("shopper_id", "cluster")
-    named["dbscan_eps5"] = db
-    algo = {n: ("dbscan" if n.startswith("dbscan") else "kmeans") for n in named}
-    labs = _labelling_set(named)
+    km_labs, km_rows = _fixed_start_scores(base)
+    db = dbscan(base.vectors(), eps=5.0, min_samples=4).select(F.lit("dbscan_eps5").alias("config_id"), "shopper_id", "cluster")
+    db = db.persist(StorageLevel.MEMORY_AND_DISK)
+    labs = km_labs.unionByName(db)
     guard = M.labelling_guard(labs).persist(StorageLevel.MEMORY_AND_DISK)
     kept = [r["config_id"] for r in guard.where(F.col("n_clusters") >= 1).collect()]
     if not kept:
         raise ClusteringInputError("every candidate fit produced no cluster")
-    labs = labs.where(F.col("config_id").isin(kept))
-    return score_candidates(base, labs, algo, inertia_for=[n for n in kept if algo[n] == "kmeans"])
+    rows = km_rows
+    if "dbscan_eps5" in kept:
+        rows = rows.unionByName(metric_rows(base, db, []))
+    rows = rows.where(F.col("config_id").isin(kept))
+    algo = {n: ("dbscan" if n.startswith("dbscan") else "kmeans") for n in kept}
+    return rank_candidates(spark, rows, guard.where(F.col("config_id").isin(kept)), algo)
 
 
-def score_candidates(base: CustomerBase, labs: DataFrame, algorithms: dict[str, str], inertia_for: list[str]) -> DataFrame:
-    """The four metrics, composite score and rank for a labelling set on the standardized features."""
-    spark = base.spark
-    pts = base.vectors()
-    mom = M.cluster_moments(pts, labs, 2).persist(StorageLevel.MEMORY_AND_DISK)
-    guard = M.labelling_guard(labs)
-    inert = M.inertia(pts, labs, 2, mom)
-    inert = inert.withColumn("value", F.when(F.col("config_id").isin(*inertia_for) if inertia_for else F.lit(False), F.col("value")))
-    rows = (
-        M.silhouette(pts, labs)
-        .unionByName(M.calinski_harabasz(pts, labs, 2, mom))
-        .unionByName(M.davies_bouldin(pts, labs, 2, mom))
-        .unionByName(inert)
-    )
+def rank_candidates(spark: SparkSession, rows: DataFrame, guard: DataFrame, algorithms: dict[str, str]) -> DataFrame:
+    """Comparison table with composite score and rank, plus each candidate's algorithm."""
     cmp = S.compare_models(rows, guard).persist(StorageLevel.MEMORY_AND_DISK)
     ranked = S.rank_models(cmp)
     alg = spark.createDataFrame(list(algorithms.items()), "config_id string, algorithm string")
@@ -133,6 +158,12 @@ def score_candidates(base: CustomerBase, labs: DataFrame, algorithms: dict[str,
     )
 
 
+def score_candidates(base: CustomerBase, labs: DataFrame, algorithms: dict[str, str], inertia_for: list[str]) -> DataFrame:
+    """The four metrics, composite score and rank for a labelling set on the standardized features."""
+    rows = metric_rows(base, labs, inertia_for)
+    return rank_candidates(base.spark, rows, M.labelling_guard(labs), algorithms)
+
+
 # --------------------------------------------------------------- whole segmentation
 
 

@@ -6,7 +6,7 @@ from cohortlens.operators import hierarchy as H
 from cohortlens.operators import metrics as M
 from cohortlens.operators.dbscan import DBSCANParameterError, dbscan
 from cohortlens.operators.gmm import GMMError, fit_gmm, gmm_labels
-from cohortlens.operators.kmeans import ClusteringInputError, assign, kmeans_best_of, lloyd_fixed_start, validate_fit_input
+from cohortlens.operators.kmeans import ClusteringInputError, assign, kmeans_best_of, lloyd_fixed_start, lloyd_fixed_start_many, validate_fit_input
 
 from conftest import blobs, points_df
 
@@ -244,3 +244,13 @@ def test_dbscan_other_metrics_match_brute_force(spark, metric):
         assert {got[j][0] for j in np.nonzero(N[i] & core)[0]} == {got[i][0]}
     with pytest.raises(DBSCANParameterError):
         dbscan(points_df(spark, X), 0.5, 4, "hamming")
+
+
+def test_lloyd_many_equals_single(spark):
+    X, y = blobs(40, seed=9)
+    pts = points_df(spark, X)
+    starts = [[[0.5, 0.5], [4, 4], [1, 5]], [[0.0, 0.0], [5.0, 5.0]]]
+    many = lloyd_fixed_start_many(pts, starts)
+    for st, m in zip(starts, many):
+        one = lloyd_fixed_start(pts, st)
+        assert np.allclose(one.centres, m.centres) and one.n_iter == m.n_iter
