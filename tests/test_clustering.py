@@ -254,3 +254,15 @@ def test_lloyd_many_equals_single(spark):
     for st, m in zip(starts, many):
         one = lloyd_fixed_start(pts, st)
         assert np.allclose(one.centres, m.centres) and one.n_iter == m.n_iter
+
+
+def test_dbscan_links_with_split_cells(spark, monkeypatch):
+    import cohortlens.operators.dbscan as D
+
+    monkeypatch.setattr(D, "LINK_BLOCK", 7)
+    rng = np.random.default_rng(4)
+    X = np.round(np.vstack([rng.normal(0, 0.5, (120, 2)), rng.normal(3, 0.3, (80, 2))]), 2)
+    for eps, ms in [(0.3, 4), (0.2, 1)]:
+        got = {r.shopper_id: (r.cluster, r.is_core) for r in dbscan(points_df(spark, X), eps, ms).collect()}
+        lab, core = brute_dbscan(X, eps, ms)
+        assert all(got[i] == (lab[i], core[i]) for i in range(len(X)))
