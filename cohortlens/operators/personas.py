@@ -65,20 +65,26 @@ def _breakpoint_row(bp: DataFrame, income_feature: str, spending_feature: str) -
     )
 
 
+def breakpoint_values(breakpoints: DataFrame, income_feature: str = "annual_income_k",
+                      spending_feature: str = "spending_score") -> tuple:
+    """The four breakpoints (income low, high, spending low, high) on the driver."""
+    r = _breakpoint_row(breakpoints, income_feature, spending_feature).first()
+    return r["il"], r["ih"], r["sl"], r["sh"]
+
+
 def classify(df: DataFrame, breakpoints: DataFrame, income: str, spending: str,
              income_feature: str = "annual_income_k", spending_feature: str = "spending_score",
              keep: list[str] | None = None) -> DataFrame:
     """Add ``income_band``, ``spending_band`` and ``persona`` to every row of ``df``.
 
-    ``breakpoints`` is a ``feature, low, high`` table; its four numbers are joined
-    onto every row as a one-row table.
+    ``breakpoints`` is a ``feature, low, high`` table; its four numbers enter the
+    plan as literals, so banding is a narrow projection.
     """
     keep = df.columns if keep is None else keep
-    bp = _breakpoint_row(breakpoints, income_feature, spending_feature).withColumn("_one", F.lit(1))
-    j = df.withColumn("_one", F.lit(1)).join(F.broadcast(bp), "_one")
-    ib = band_expr(F.col(income), F.col("il"), F.col("ih"))
-    sb = band_expr(F.col(spending), F.col("sl"), F.col("sh"))
-    return j.select(*keep, ib.alias("income_band"), sb.alias("spending_band")).withColumn(
+    il, ih, sl, sh = (F.lit(v).cast("double") for v in breakpoint_values(breakpoints, income_feature, spending_feature))
+    ib = band_expr(F.col(income), il, ih)
+    sb = band_expr(F.col(spending), sl, sh)
+    return df.select(*keep, ib.alias("income_band"), sb.alias("spending_band")).withColumn(
         "persona", persona_expr(F.col("income_band"), F.col("spending_band"))
     )
 
@@ -109,7 +115,7 @@ def classify_rows(cleaned: DataFrame, breakpoints: DataFrame) -> DataFrame:
 def persona_profiles(cleaned: DataFrame, labels: DataFrame, personas: DataFrame) -> DataFrame:
     """Per persona-bearing cluster: size, share, means, top genre, summary and traits."""
     lab = cleaned.join(labels, "shopper_id")
-    total = cleaned.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    total = cleaned.count()
     stats = lab.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg(F.col("age").cast("double")).alias("mean_age"),
@@ -121,15 +127,13 @@ def persona_profiles(cleaned: DataFrame, labels: DataFrame, personas: DataFrame)
         personas.select("cluster", "persona")
         .join(stats, "cluster", "left")
         .join(top, "cluster", "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
     )
     customers = F.coalesce("customers", F.lit(0)).cast("long")
     p = p.select(
         F.col("cluster").cast("int"),
         "persona",
         customers.alias("customers"),
-        F.bround(F.lit(100.0) * customers / F.col("_total"), 1).alias("percentage"),
+        F.bround(F.lit(100.0) * customers / F.lit(total), 1).alias("percentage"),
         "mean_age",
         "mean_income",
         "mean_spending",

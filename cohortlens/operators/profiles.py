@@ -284,20 +284,23 @@ def quartile_breakpoints(rows: DataFrame, features: list[str] | None = None, app
 
 
 def overview_kpis(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Customers, mean income and spending, segments, noise rows and the largest k offered."""
+    """Customers, mean income and spending, segments, noise rows and the largest k offered.
+
+    Two single-row aggregates; their figures are combined on the driver.
+    """
     base = rows.agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg(F.col("annual_income_k").cast("double")).alias("mean_income"),
         F.avg(F.col("spending_score").cast("double")).alias("mean_spending"),
-    )
+    ).first()
     lab = labels.agg(
-        F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).cast("int").alias("segments"),
-        F.count_if(F.col("cluster") < 0).cast("long").alias("noise_rows"),
-    )
-    max_k = F.greatest(F.lit(2), F.least(F.lit(10), F.floor(F.col("customers") / 5))).cast("int")
-    one = F.lit(1).alias("_one")
-    return base.select("*", one).join(lab.select("*", one), "_one").select(
-        F.col("customers").cast("long"), "mean_income", "mean_spending", "segments", "noise_rows", max_k.alias("max_k")
+        F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).alias("segments"),
+        F.count_if(F.col("cluster") < 0).alias("noise_rows"),
+    ).first()
+    n = int(base["customers"])
+    return rows.sparkSession.createDataFrame(
+        [(n, base["mean_income"], base["mean_spending"], int(lab["segments"]), int(lab["noise_rows"]), max(2, min(10, n // 5)))],
+        "customers long, mean_income double, mean_spending double, segments int, noise_rows long, max_k int",
     )
 
 
