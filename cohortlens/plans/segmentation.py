@@ -333,7 +333,9 @@ def score_signups(spark: SparkSession, base_dir: str, model_id: int = DEFAULT_MO
 def score_with_catalog(model: SegmentModel, rows: DataFrame, catalog: DataFrame) -> DataFrame:
     scored = model.score(rows, ["request_id", "shopper_id"])
     cat = catalog.select("persona", "strategy")
-    return scored.join(F.broadcast(cat), "persona", "left").select(
+    # The catalogue is a dimension table; the adaptive planner broadcasts it when
+    # its runtime size is small.
+    return scored.join(cat, "persona", "left").select(
         "request_id", "shopper_id", "cluster", "distance", "persona", "strategy"
     )
 
