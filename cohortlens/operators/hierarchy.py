@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LINKAGES = ["ward", "complete", "average", "single"]
-MAX_EXACT_WARD = 60000
+MAX_EXACT_WARD = 100000
 MAX_EXACT_MATRIX = 6000
 MAX_EXACT_SINGLE = 120000
 MICRO_CLUSTERS = 2000
