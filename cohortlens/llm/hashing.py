@@ -14,8 +14,11 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 4 << 20
-SPACE = np.zeros(256, bool)
-SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Byte classes: bytes of class 0 separate words, and a word holds bytes of one class only.
+WORDS = np.ones(256, np.uint8)
+WORDS[[0x20, *range(0x09, 0x0E)]] = 0
+MARKS = WORDS.copy()
+MARKS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 2
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -73,15 +76,16 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Lower-case A-Z and cut every row at spaces, tabs and line breaks."""
+def split_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS) -> Words:
+    """Lower-case A-Z and cut every row at spaces, tabs and line breaks; with ``MARKS``, also around punctuation."""
     data = LOWER[data]
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
-    begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    kind = np.zeros(len(data) + 2, np.uint8)
+    kind[1:-1] = classes[data]
+    here = kind[1:-1]
+    begins, stops = (here > 0) & (here != kind[:-2]), (here > 0) & (here != kind[2:])
     edges = offsets[(offsets > 0) & (offsets < len(data))]
-    begins[edges] |= inside[1:-1][edges]
-    stops[edges - 1] |= inside[1:-1][edges - 1]
+    begins[edges] |= here[edges] > 0
+    stops[edges - 1] |= here[edges - 1] > 0
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     return Words(data, offsets, starts, ends, word_hashes(data, starts, ends), np.searchsorted(starts, offsets))
 

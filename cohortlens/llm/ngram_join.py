@@ -94,29 +94,31 @@ def _scan(tokens: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarr
 
 
 def shingle_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for each row of ``documents (doc_id, text)``.
+    """``(doc_id, n_shingles, component_id, text_key)`` for each row of ``documents (doc_id, text)``.
 
     Texts are lower-cased (A-Z) and cut at white space; a text with fewer than ``width`` words is one
     shingle. Two rows link when their shared shingles are at least ``percent`` per cent of the shingles
     that either has. ``component_id`` is the smallest ``doc_id`` that links reach. A null or blank text
     has no shingles and links with nothing, so it keeps its own id. Repeated rows each give a row; a
-    null ``doc_id`` is allowed and counts only where a component has no other. Other columns are ignored.
+    null ``doc_id`` is allowed and counts only where a component has no other. Other columns are ignored. ``text_key`` is a hash
+    of the text that tells rows with the same id apart.
     """
     require_checkpoint_dir(documents.sparkSession)
     rows = documents.select("doc_id", "text")
+    texts = rows.withColumn("text_key", F.xxhash64("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in pieces(batch):
                 sets = shingle_sets(split_words(data, offsets), width)
-                columns = [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(_set_ids(sets))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
+                columns = [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(_set_ids(sets)), part.column("text_key")]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "text_key"])
 
     def keys(batch: pa.RecordBatch) -> Iterator[tuple]:
         for _, data, offsets in pieces(batch):
             sets = shingle_sets(split_words(data, offsets), width)
             size = np.fromiter(map(len, sets), np.int64, len(sets))
-            yield _set_ids(sets), size, np.concatenate(sets), np.repeat(size, size)
+            yield _set_ids(sets), size, np.concatenate(sets), size
 
     def compare(table: pa.Table) -> pa.Table:
         ids, sizes = table.column("owner").to_numpy(), table.column("place").to_numpy().astype(np.int64)
@@ -131,7 +133,7 @@ def shingle_components(documents: DataFrame, width: int = 5, percent: int = 80)
         linked = low != ids
         return pa.table({"a": ids[linked], "b": low[linked]})
 
-    sets = rows.mapInArrow(describe, "doc_id long, n_shingles long, set_id long").checkpoint()
+    sets = texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, text_key long").checkpoint()
     shared = repeated_keys(rows, keys, bucket_count(rows), across_owners=True)
     tokens = F.sort_array(F.collect_set(F.struct("holders", "key"))).alias("tokens")
     able = shared.groupBy("owner", "place").agg(tokens).where(F.size("tokens") * 100 >= F.col("place") * percent).checkpoint()
@@ -151,7 +153,21 @@ def shingle_components(documents: DataFrame, width: int = 5, percent: int = 80)
     ided = sets.join(linked, sets.set_id == linked.node, "left")
     ided = ided.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")))
     first = ided.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
-    return ided.join(first, "root", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+    return ided.join(first, "root", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), "text_key")
+
+
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """The documents without near copies: of each component, the row with the smallest ``doc_id`` stays.
+
+    Rows without words have no component and stay, but exact repeats of a row (same id and text) go.
+    """
+    found = shingle_components(documents)
+    keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    blank = F.when(F.col("n_shingles") == 0, F.col("text_key"))
+    keep = keep.groupBy("doc_id", blank.alias("blank")).agg(F.min("text_key").alias("text_key"))
+    keep = keep.select(F.xxhash64("doc_id", "text_key").alias("row_key"))
+    keyed = documents.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64("text")))
+    return keyed.join(keep, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*documents.columns)
 
 
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Keys that a task gathers before it sends them; bounds its memory to about 100 MB.
-FLUSH_KEYS = 2_000_000
+#: Keys that a task gathers before it sends them; bounds its memory to about 80 MB.
+FLUSH_KEYS = 1_000_000
 #: A key that so many owners of one task's load have counts as hot: it isn't counted any further.
 HOT_OWNERS = 64
 HOT = 2**31 - 1
@@ -25,7 +25,8 @@ _TEST, _PASSED, _TEST_HOT = 0, 1, 2
 _PACKED = "bucket int, kind int, packed binary, owners binary, places binary"
 _FOUND = pa.schema([("key", pa.int64()), ("owner", pa.int64()), ("place", pa.int32()), ("holders", pa.int32())])
 
-#: Gives, for one Arrow batch, tuples of (owner ids, number of keys of each, keys, places).
+#: Gives, for one Arrow batch, tuples of (owner ids, number of keys of each, keys, places); a place
+#: for each key, or one for each owner where keys are compared across owners.
 Keys = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]
 
 
@@ -37,10 +38,10 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def _send(held: tuple[list, ...], buckets: int) -> Iterator[pa.RecordBatch]:
+def _send(held: tuple[list, ...], buckets: int, across_owners: bool) -> Iterator[pa.RecordBatch]:
     owner, count, key, place = (np.concatenate(x) for x in held)
     order = np.argsort(key)
-    key, place = key[order], place[order].astype(np.int32)
+    key, place = key[order], place.astype(np.int32) if across_owners else place[order].astype(np.int32)
     local = np.repeat(np.arange(len(owner), dtype=np.uint64), count)[order]
     bucket = (((key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
     packed = ((key & _LOW) << _S16) | local
@@ -57,7 +58,7 @@ def _send(held: tuple[list, ...], buckets: int) -> Iterator[pa.RecordBatch]:
             part = chosen[edges[b] : edges[b + 1]]
             used, index = np.unique(local[part].astype(np.int64), return_inverse=True)
             values = (packed[part] >> _S16 << _S16) | index.astype(np.uint64)
-            places = place[part]
+            places = place[used if across_owners else part]
             out.append((b, which, values.tobytes(), owner[used].astype(np.int64).tobytes(), places.tobytes() if places.any() else b""))
             if len(out) >= 64:
                 yield _rows(out)
@@ -76,9 +77,11 @@ def _test(table: pa.Table, across_owners: bool) -> pa.Table:
     parts: tuple[list, ...] = ([], [], [], [])
     for kind, packed, owners, places in zip(*(table.column(c).to_pylist() for c in ("kind", "packed", "owners", "places")), strict=True):
         packed = np.frombuffer(packed, np.uint64)
+        local = (packed & np.uint64(0xFFFF)).astype(np.int64)
+        place = np.frombuffer(places, np.int32) if places else np.zeros(len(packed), np.int32)
         parts[0].append(packed >> _S16)
-        parts[1].append(np.frombuffer(owners, np.int64)[(packed & np.uint64(0xFFFF)).astype(np.int64)])
-        parts[2].append(np.frombuffer(places, np.int32) if places else np.zeros(len(packed), np.int32))
+        parts[1].append(np.frombuffer(owners, np.int64)[local])
+        parts[2].append(place[local] if across_owners and places else place)
         parts[3].append(np.full(len(packed), kind, np.int8))
     key, owner, place, kind = (np.concatenate(x) for x in parts)
     order = np.argsort(key)
@@ -126,16 +129,16 @@ def repeated_keys(rows: DataFrame, keys: Keys, buckets: int, across_owners: bool
                             seen.add(x)
                             new[i] = True
                     every = np.repeat(new, count)
-                    owner, count, key, place = owner[new], count[new], key[every], place[every]
+                    owner, count, key, place = owner[new], count[new], key[every], place[new]
                 if total and (owners + len(owner) > 65_000 or total + len(key) > FLUSH_KEYS):
-                    yield from _send(held, buckets)
+                    yield from _send(held, buckets, across_owners)
                     held, owners, total = ([], [], [], []), 0, 0
                     seen = set(owner.tolist())
                 for have, more in zip(held, (owner, count, key, place), strict=True):
                     have.append(more)
                 owners, total = owners + len(owner), total + len(key)
         if total:
-            yield from _send(held, buckets)
+            yield from _send(held, buckets, across_owners)
 
     def test(table: pa.Table) -> pa.Table:
         return _test(table, across_owners)
