@@ -94,14 +94,14 @@ def _scan(tokens: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarr
 
 
 def shingle_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, text_key)`` for each row of ``documents (doc_id, text)``.
+    """``(doc_id, n_shingles, component_id, text_key, group_key)`` for each row of ``documents (doc_id, text)``.
 
     Texts are lower-cased (A-Z) and cut at white space; a text with fewer than ``width`` words is one
     shingle. Two rows link when their shared shingles are at least ``percent`` per cent of the shingles
     that either has. ``component_id`` is the smallest ``doc_id`` that links reach. A null or blank text
     has no shingles and links with nothing, so it keeps its own id. Repeated rows each give a row; a
     null ``doc_id`` is allowed and counts only where a component has no other. Other columns are ignored. ``text_key`` is a hash
-    of the text that tells rows with the same id apart.
+    of the text and ``group_key`` the component's own key; they tell rows with the same id apart.
     """
     require_checkpoint_dir(documents.sparkSession)
     rows = documents.select("doc_id", "text")
@@ -153,7 +153,7 @@ def shingle_components(documents: DataFrame, width: int = 5, percent: int = 80)
     ided = sets.join(linked, sets.set_id == linked.node, "left")
     ided = ided.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")))
     first = ided.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
-    return ided.join(first, "root", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), "text_key")
+    return ided.join(first, "root", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), "text_key", F.coalesce("root", "text_key").alias("group_key"))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
@@ -163,8 +163,7 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     """
     found = shingle_components(documents)
     keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    blank = F.when(F.col("n_shingles") == 0, F.col("text_key"))
-    keep = keep.groupBy("doc_id", blank.alias("blank")).agg(F.min("text_key").alias("text_key"))
+    keep = keep.groupBy("doc_id", "group_key").agg(F.min("text_key").alias("text_key"))
     keep = keep.select(F.xxhash64("doc_id", "text_key").alias("row_key"))
     keyed = documents.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64("text")))
     return keyed.join(keep, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*documents.columns)
