@@ -101,6 +101,12 @@ def pieces(batch: pa.RecordBatch, text: str = "text", size: int = PIECE_BYTES) -
         row = end
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive entries."""
     n = len(hashes) - width + 1
@@ -120,8 +126,7 @@ def shingle_sets(words: Words, width: int = 5) -> list[np.ndarray]:
     every, sets = windows(words.hashes, width), []
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
         if b - a >= width:
-            found = np.sort(every[a : b - width + 1])
-            sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])])
+            sets.append(distinct(every[a : b - width + 1]))
         else:
             sets.append(windows(words.hashes[a:b], b - a) if b > a else np.zeros(0, np.uint64))
     return sets
