@@ -42,9 +42,8 @@ def _send(held: tuple[list, ...], buckets: int, across_owners: bool) -> Iterator
     owner, count, key, place = (np.concatenate(x) for x in held)
     order = np.argsort(key)
     key, place = key[order], place.astype(np.int32) if across_owners else place[order].astype(np.int32)
-    local = np.repeat(np.arange(len(owner), dtype=np.uint64), count)[order]
+    local = np.repeat(np.arange(len(owner)), count)[order]
     bucket = (((key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
-    packed = ((key & _LOW) << _S16) | local
     start = np.flatnonzero(run_starts(key))
     length = np.diff(np.append(start, len(key)))
     kind = np.zeros(len(key), np.int8)
@@ -56,8 +55,10 @@ def _send(held: tuple[list, ...], buckets: int, across_owners: bool) -> Iterator
         edges = np.searchsorted(bucket[chosen], np.arange(buckets + 1))
         for b in np.flatnonzero(edges[1:] > edges[:-1]).tolist():
             part = chosen[edges[b] : edges[b + 1]]
-            used, index = np.unique(local[part].astype(np.int64), return_inverse=True)
-            values = (packed[part] >> _S16 << _S16) | index.astype(np.uint64)
+            present = np.zeros(len(owner), bool)
+            present[local[part]] = True
+            used, index = np.flatnonzero(present), (np.cumsum(present) - 1)[local[part]]
+            values = ((key[part] & _LOW) << _S16) | index.astype(np.uint64)
             places = place[used if across_owners else part]
             out.append((b, which, values.tobytes(), owner[used].astype(np.int64).tobytes(), places.tobytes() if places.any() else b""))
             if len(out) >= 64:
