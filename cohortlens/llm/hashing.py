@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 #: Byte classes: bytes of class 0 separate words, and a word holds bytes of one class only.
 WORDS = np.ones(256, np.uint8)
 WORDS[[0x20, *range(0x09, 0x0E)]] = 0

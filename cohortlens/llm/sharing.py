@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Keys that a task gathers before it sends them; bounds its memory to about 80 MB.
-FLUSH_KEYS = 1_000_000
+#: Keys that a task gathers before it sends them; bounds its memory to about 40 MB.
+FLUSH_KEYS = 500_000
 #: A key that so many owners of one task's load have counts as hot: it isn't counted any further.
 HOT_OWNERS = 64
 HOT = 2**31 - 1
@@ -150,4 +150,4 @@ def repeated_keys(rows: DataFrame, keys: Keys, buckets: int, across_owners: bool
 
 def bucket_count(rows: DataFrame) -> int:
     """Buckets for a table's keys: a few for each input partition, so that one bucket fits a task."""
-    return min(30_000, max(8, 2 * rows.rdd.getNumPartitions()))
+    return min(30_000, max(8, 4 * rows.rdd.getNumPartitions()))
