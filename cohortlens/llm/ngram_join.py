@@ -134,7 +134,7 @@ def shingle_components(documents: DataFrame, width: int = 5, percent: int = 80)
         return pa.table({"a": ids[linked], "b": low[linked]})
 
     sets = texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, text_key long").checkpoint()
-    shared = repeated_keys(rows, keys, bucket_count(rows), across_owners=True)
+    shared = repeated_keys(rows, keys, bucket_count(rows), place_per_owner=True)
     tokens = F.sort_array(F.collect_set(F.struct("holders", "key"))).alias("tokens")
     able = shared.groupBy("owner", "place").agg(tokens).where(F.size("tokens") * 100 >= F.col("place") * percent).checkpoint()
 

@@ -26,7 +26,7 @@ _PACKED = "bucket int, kind int, packed binary, owners binary, places binary"
 _FOUND = pa.schema([("key", pa.int64()), ("owner", pa.int64()), ("place", pa.int32()), ("holders", pa.int32())])
 
 #: Gives, for one Arrow batch, tuples of (owner ids, number of keys of each, keys, places); a place
-#: for each key, or one for each owner where keys are compared across owners.
+#: for each key, or one for each owner.
 Keys = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]
 
 
@@ -38,10 +38,10 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def _send(held: tuple[list, ...], buckets: int, across_owners: bool) -> Iterator[pa.RecordBatch]:
+def _send(held: tuple[list, ...], buckets: int, place_per_owner: bool) -> Iterator[pa.RecordBatch]:
     owner, count, key, place = (np.concatenate(x) for x in held)
     order = np.argsort(key)
-    key, place = key[order], place.astype(np.int32) if across_owners else place[order].astype(np.int32)
+    key, place = key[order], place.astype(np.int32) if place_per_owner else place[order].astype(np.int32)
     local = np.repeat(np.arange(len(owner)), count)[order]
     bucket = (((key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
     start = np.flatnonzero(run_starts(key))
@@ -59,7 +59,7 @@ def _send(held: tuple[list, ...], buckets: int, across_owners: bool) -> Iterator
             present[local[part]] = True
             used, index = np.flatnonzero(present), (np.cumsum(present) - 1)[local[part]]
             values = ((key[part] & _LOW) << _S16) | index.astype(np.uint64)
-            places = place[used if across_owners else part]
+            places = place[used if place_per_owner else part]
             out.append((b, which, values.tobytes(), owner[used].astype(np.int64).tobytes(), places.tobytes() if places.any() else b""))
             if len(out) >= 64:
                 yield _rows(out)
@@ -74,7 +74,7 @@ def _rows(out: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
 
-def _test(table: pa.Table, across_owners: bool) -> pa.Table:
+def _test(table: pa.Table, place_per_owner: bool) -> pa.Table:
     parts: tuple[list, ...] = ([], [], [], [])
     for kind, packed, owners, places in zip(*(table.column(c).to_pylist() for c in ("kind", "packed", "owners", "places")), strict=True):
         packed = np.frombuffer(packed, np.uint64)
@@ -82,7 +82,7 @@ def _test(table: pa.Table, across_owners: bool) -> pa.Table:
         place = np.frombuffer(places, np.int32) if places else np.zeros(len(packed), np.int32)
         parts[0].append(packed >> _S16)
         parts[1].append(np.frombuffer(owners, np.int64)[local])
-        parts[2].append(place[local] if across_owners and places else place)
+        parts[2].append(place[local] if place_per_owner and places else place)
         parts[3].append(np.full(len(packed), kind, np.int8))
     key, owner, place, kind = (np.concatenate(x) for x in parts)
     order = np.argsort(key)
@@ -91,11 +91,9 @@ def _test(table: pa.Table, across_owners: bool) -> pa.Table:
     order = order[~alone]
     order = order[np.lexsort((place[order], owner[order], key[order]))]
     key, owner, place, kind = key[order], owner[order], place[order], kind[order]
-    if across_owners:
-        first = run_starts(key, owner)
-        hot = np.zeros(len(first), bool)
-        np.logical_or.at(hot, np.cumsum(first) - 1, kind != _TEST)
-        key, owner, place, kind = key[first], owner[first], place[first], np.where(hot[: first.sum()], _TEST_HOT, _TEST)
+    first = run_starts(key, owner, place)
+    hot = np.bincount(np.cumsum(first) - 1, weights=kind != _TEST) if len(first) else np.zeros(0)
+    key, owner, place, kind = key[first], owner[first], place[first], np.where(hot > 0, _TEST_HOT, _TEST)
     start = run_starts(key)
     run = np.cumsum(start) - 1
     holders = np.bincount(run, minlength=1) if len(run) else np.zeros(0, np.int64)
@@ -108,11 +106,12 @@ def _test(table: pa.Table, across_owners: bool) -> pa.Table:
     return pa.table([pa.array(x[keep]) for x in found], schema=_FOUND)
 
 
-def repeated_keys(rows: DataFrame, keys: Keys, buckets: int, across_owners: bool = False) -> DataFrame:
+def repeated_keys(rows: DataFrame, keys: Keys, buckets: int, place_per_owner: bool = False) -> DataFrame:
     """All occurrences ``(key, owner, place, holders)`` of keys that occur at least twice.
 
-    ``holders`` is the number of occurrences, or ``HOT`` for very common keys. ``across_owners``
-    counts an owner once, also when the owner itself is repeated (an id that stands for equal rows).
+    ``holders`` is the number of occurrences, or ``HOT`` for very common keys. An owner is an id for the
+    content of a row: equal rows have the same owner and count once. With ``place_per_owner`` all keys of
+    an owner have one place (any number that goes with it), which is then sent once.
     Of a key that many rows of a task share, two occurrences prove that it repeats; the others are
     sent to any bucket with free room, so that no task has to take all rows with one key.
     """
@@ -123,26 +122,24 @@ def repeated_keys(rows: DataFrame, keys: Keys, buckets: int, across_owners: bool
         owners = total = 0
         for batch in batches:
             for owner, count, key, place in keys(batch):
-                if across_owners:
-                    new = np.zeros(len(owner), bool)
-                    for i, x in enumerate(owner.tolist()):
-                        if x not in seen:
-                            seen.add(x)
-                            new[i] = True
-                    every = np.repeat(new, count)
-                    owner, count, key, place = owner[new], count[new], key[every], place[new]
+                new = np.zeros(len(owner), bool)
+                for i, x in enumerate(owner.tolist()):
+                    new[i] = x not in seen
+                    seen.add(x)
+                every = np.repeat(new, count)
+                owner, count, key, place = owner[new], count[new], key[every], place[new if place_per_owner else every]
                 if total and (owners + len(owner) > 65_000 or total + len(key) > FLUSH_KEYS):
-                    yield from _send(held, buckets, across_owners)
+                    yield from _send(held, buckets, place_per_owner)
                     held, owners, total = ([], [], [], []), 0, 0
                     seen = set(owner.tolist())
                 for have, more in zip(held, (owner, count, key, place), strict=True):
                     have.append(more)
                 owners, total = owners + len(owner), total + len(key)
         if total:
-            yield from _send(held, buckets, across_owners)
+            yield from _send(held, buckets, place_per_owner)
 
     def test(table: pa.Table) -> pa.Table:
-        return _test(table, across_owners)
+        return _test(table, place_per_owner)
 
     dealt = rows.mapInArrow(deal, _PACKED)
     return dealt.groupBy("bucket").applyInArrow(test, "key long, owner long, place int, holders int")
