@@ -106,16 +106,7 @@ def _test(table: pa.Table, place_per_owner: bool) -> pa.Table:
     return pa.table([pa.array(x[keep]) for x in found], schema=_FOUND)
 
 
-def repeated_keys(rows: DataFrame, keys: Keys, buckets: int, place_per_owner: bool = False) -> DataFrame:
-    """All occurrences ``(key, owner, place, holders)`` of keys that occur at least twice.
-
-    ``holders`` is the number of occurrences, or ``HOT`` for very common keys. An owner is an id for the
-    content of a row: equal rows have the same owner and count once. With ``place_per_owner`` all keys of
-    an owner have one place (any number that goes with it), which is then sent once.
-    Of a key that many rows of a task share, two occurrences prove that it repeats; the others are
-    sent to any bucket with free room, so that no task has to take all rows with one key.
-    """
-
+def _dealer(keys: Keys, buckets: int, place_per_owner: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[list, ...] = ([], [], [], [])
         seen: set[int] = set()
@@ -138,13 +129,42 @@ def repeated_keys(rows: DataFrame, keys: Keys, buckets: int, place_per_owner: bo
         if total:
             yield from _send(held, buckets, place_per_owner)
 
+    return deal
+
+
+def repeated_keys(rows: DataFrame, keys: Keys, buckets: int, place_per_owner: bool = False) -> DataFrame:
+    """All occurrences ``(key, owner, place, holders)`` of keys that occur at least twice.
+
+    ``holders`` is the number of occurrences, or ``HOT`` for very common keys. An owner is an id for the
+    content of a row: equal rows have the same owner and count once. With ``place_per_owner`` all keys of
+    an owner have one place (any number that goes with it), which is then sent once.
+    Of a key that many rows of a task share, two occurrences prove that it repeats; the others are
+    sent to any bucket with free room, so that no task has to take all rows with one key.
+    """
+
+
     def test(table: pa.Table) -> pa.Table:
         return _test(table, place_per_owner)
 
-    dealt = rows.mapInArrow(deal, _PACKED)
+    dealt = rows.mapInArrow(_dealer(keys, buckets, place_per_owner), _PACKED)
     return dealt.groupBy("bucket").applyInArrow(test, "key long, owner long, place int, holders int")
 
 
+def repeated_places(rows: DataFrame, keys: Keys, buckets: int) -> DataFrame:
+    """As :func:`repeated_keys`, but only ``(owner, places)``: packed 32-bit places, some for each owner in a row."""
+
+    def test(table: pa.Table) -> pa.Table:
+        found = _test(table, False)
+        owner, place = found.column("owner").to_numpy(), found.column("place").to_numpy()
+        order = np.argsort(owner, kind="stable")
+        owner, place = owner[order], place[order]
+        start = np.flatnonzero(run_starts(owner))
+        packed = [p.tobytes() for p in np.split(place, start[1:])] if len(start) else []
+        return pa.table({"owner": pa.array(owner[start]), "places": pa.array(packed, pa.binary())})
+
+    return rows.mapInArrow(_dealer(keys, buckets, False), _PACKED).groupBy("bucket").applyInArrow(test, "owner long, places binary")
+
+
 def bucket_count(rows: DataFrame) -> int:
     """Buckets for a table's keys: a few for each input partition, so that one bucket fits a task."""
     return min(30_000, max(8, 4 * rows.rdd.getNumPartitions()))
