@@ -195,7 +195,7 @@ def segment_vs_overall(rows: DataFrame, labels: DataFrame, features: list[str] |
     """``(segment mean - overall mean) / overall population sd`` per segment and feature."""
     features = PROFILE_FEATURES if features is None else features
     lab = rows.join(labels, "shopper_id")
-    long = _long(lab, features, ["cluster"]).where(F.col("value").isNotNull())
+    long = _long(lab, features, ["cluster"])
     overall = long.groupBy("feature").agg(F.avg("value").alias("overall_mean"), F.stddev_pop("value").alias("_sd"))
     seg = long.groupBy("cluster", "feature").agg(F.avg("value").alias("segment_mean"))
     j = seg.join(overall, "feature")
@@ -205,7 +205,7 @@ def segment_vs_overall(rows: DataFrame, labels: DataFrame, features: list[str] |
         F.col("cluster").cast("int"), "feature", "segment_mean", "overall_mean", delta.alias("delta")
     ).withColumn(
         "direction",
-        F.when(F.col("delta") > 0, "above").when(F.col("delta") < 0, "below").otherwise("level"),
+        F.when(F.col("delta") > 0, "above").when(F.col("delta") < 0, "below").when(F.col("delta") == 0, "level"),
     )
 
 

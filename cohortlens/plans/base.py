@@ -1,9 +1,10 @@
 """The customer base every job starts from.
 
 Reading, cleaning and the feature statistics are shared by most jobs, so they are
-computed once per session and folder: the cleaned table and the standardized
-features are persisted (memory, then disk); the statistics are a few numbers on
-the driver.
+computed once per session and version of the table: the distinct rows, the cleaned
+table and the standardized features are persisted (memory, then disk); the statistics
+are a few numbers on the driver. When the table changes, the next job reads it anew and
+the old tables are released.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.cleaning import clean_shoppers
 from cohortlens.operators.features import CLUSTER_FEATURES, ScalerStats, fit_scaler
-from cohortlens.sources.tables import read_table
+from cohortlens.session import table_version
+from cohortlens.sources.tables import nan_as_null, read_table
 
 # Anchor points of the five persona segments, as (annual_income_k, spending_score)
 # in original units; ids 0 to 4. They seed the deterministic fixed-start K-Means.
@@ -30,7 +31,8 @@ class CustomerBase:
     spark: SparkSession
     base_dir: str
     raw: DataFrame
-    cleaned: DataFrame
+    distinct: DataFrame  # distinct rows with all values as they were entered
+    cleaned: DataFrame  # the same with NaN read as missing
     stats: ScalerStats
     features: DataFrame  # shopper_id, income_z, spending_z
 
@@ -40,6 +42,11 @@ class CustomerBase:
             self._n = self.cleaned.count()
         return self._n
 
+    def release(self) -> None:
+        """Free the persisted tables."""
+        for table in (self.features, self.cleaned, self.distinct):
+            table.unpersist()
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
@@ -62,11 +69,12 @@ class CustomerBase:
         return out
 
 
-_CACHE: dict[tuple[str, str], CustomerBase] = {}
+_CACHE: dict[tuple[str, str], tuple[tuple[int, int], CustomerBase]] = {}
 
 
 def build_base(spark: SparkSession, shoppers: DataFrame, base_dir: str = "") -> CustomerBase:
-    cleaned = clean_shoppers(shoppers).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = shoppers.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = nan_as_null(distinct).persist(StorageLevel.MEMORY_AND_DISK)
     stats = fit_scaler(cleaned, CLUSTER_FEATURES)
     features = cleaned.select(
         "shopper_id",
@@ -75,14 +83,17 @@ def build_base(spark: SparkSession, shoppers: DataFrame, base_dir: str = "") ->
             for c, med, m, s, z in zip(stats.columns, stats.medians, stats.means, stats.sds, Z_COLUMNS)
         ],
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    return CustomerBase(spark, base_dir, shoppers, cleaned, stats, features)
+    return CustomerBase(spark, base_dir, shoppers, distinct, cleaned, stats, features)
 
 
 def customer_base(spark: SparkSession, base_dir: str) -> CustomerBase:
     """Cleaned shoppers and their standardized features for a folder of tables."""
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
-    got = _CACHE.get(key)
-    if got is None:
-        got = build_base(spark, read_table(spark, base_dir, "shoppers"), base_dir)
-        _CACHE[key] = got
-    return got
+    version = table_version(spark, f"{base_dir.rstrip('/')}/shoppers.parquet")
+    known, base = _CACHE.get(key, (None, None))
+    if known != version:
+        if base is not None:
+            base.release()
+        base = build_base(spark, read_table(spark, base_dir, "shoppers"), base_dir)
+        _CACHE[key] = version, base
+    return base

@@ -19,8 +19,9 @@ from cohortlens.operators import metrics as M
 from cohortlens.operators.dbscan import dbscan as dbscan_op
 from cohortlens.operators.gmm import fit_gmm, gmm_labels
 from cohortlens.functions.geometry import nearest_centre_expr
-from cohortlens.operators.kmeans import assign, canonical_order, kmeans_best_of, kmeans_restarts, validate_fit_input
+from cohortlens.operators.kmeans import ClusteringInputError, assign, canonical_order, kmeans_best_of, kmeans_restarts, validate_fit_input
 from cohortlens.plans.base import customer_base
+from cohortlens.session import require_checkpoint_dir
 from cohortlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -198,11 +199,7 @@ def fit_config(base, method: str, params: dict) -> DataFrame:
         f = kmeans_best_of(pts, int(k), int(params.get("random_state") or 42), int(params.get("n_init") or 10))
         return assign(pts, f.centres)
     if method == "agglomerative":
-        linkage = params.get("linkage") or "ward"
-        try:
-            return H.agglomerative(pts, int(k), linkage)
-        except H.HierarchyError:
-            return H.agglomerative_micro(pts, int(k), linkage)
+        return H.agglomerative_micro(pts, int(k), params.get("linkage") or "ward")
     if method == "dbscan":
         eps = params.get("eps")
         ms = params.get("min_samples")
@@ -234,9 +231,13 @@ def display_name(algorithm: str) -> str:
 
 
 def evaluation_suite(spark: SparkSession, base_dir: str, use_configs: bool = False) -> DataFrame:
-    """Fit and compare the standard candidates (or the configured ones), skipping failed or empty fits."""
+    """Fit and compare the standard candidates (or the configured ones), skipping failed or empty fits.
+
+    Hierarchical candidates are always fitted on micro-clusters, whatever the number of rows.
+    """
     from cohortlens.plans.segmentation import score_candidates
 
+    require_checkpoint_dir(spark)
     base = customer_base(spark, base_dir)
     if use_configs:
         cfg = resolve_configs(read_table(spark, base_dir, "model_configs"), base.n).where(F.col("error").isNull()).collect()
@@ -246,8 +247,8 @@ def evaluation_suite(spark: SparkSession, base_dir: str, use_configs: bool = Fal
     named, algos, skipped = {}, {}, {}
     for cid, method, params in cands:
         try:
-            lab = fit_config(base, method, params).persist(StorageLevel.MEMORY_AND_DISK)
-        except Exception as exc:  # a failed fit is skipped and reported
+            lab = fit_config(base, method, params).checkpoint()
+        except (ClusteringInputError, H.HierarchyError) as exc:  # data that the method cannot fit
             skipped[cid] = f"{type(exc).__name__}: {exc}"
             continue
         if lab.where(F.col("cluster") >= 0).select("cluster").distinct().count() < 1:
@@ -261,7 +262,6 @@ def evaluation_suite(spark: SparkSession, base_dir: str, use_configs: bool = Fal
     for cid, lab in named.items():
         part = lab.select(F.lit(cid).alias("config_id"), "shopper_id", "cluster")
         labs = part if labs is None else labs.unionByName(part)
-    labs = labs.persist(StorageLevel.MEMORY_AND_DISK)
     scored = score_candidates(base, labs, algos, inertia_for=[c for c, a in algos.items() if a == "kmeans"])
     shown = {cid: display_name(f"agglomerative_{(p.get('linkage') or 'ward')}" if m == "agglomerative" else m)
              for cid, m, p in cands if cid in named}

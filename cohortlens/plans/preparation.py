@@ -18,6 +18,7 @@ from cohortlens.operators.cleaning import deduplicate as dedup_op
 from cohortlens.operators.kmeans import check_feature_matrix
 from cohortlens.operators.personas import classify_rows
 from cohortlens.plans.base import customer_base
+from cohortlens.session import output_path_for
 from cohortlens.sources.tables import nan_as_null, read_table
 
 log = logging.getLogger(__name__)
@@ -110,7 +111,7 @@ def feature_checks(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 
 def select_features(spark: SparkSession, base_dir: str, features: list[str] | None = None) -> DataFrame:
     base = customer_base(spark, base_dir)
-    return FE.select_features(base.cleaned, features)
+    return FE.select_features(base.distinct, features)
 
 
 def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,6 +140,9 @@ def classify_persona(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Range problems of each distinct sign-up request."""
+    """Range problems of each distinct sign-up request; rejected rows also go to a quarantine table."""
     signups = nan_as_null(read_table(spark, base_dir, "signups").dropDuplicates(["request_id"]))
-    return V.range_problems(signups).select("request_id", "problems", "accepted")
+    checked = V.range_problems(signups)
+    rejected = checked.where(~F.col("accepted")).select("request_id", "shopper_id", "problems", "received_at")
+    rejected.write.mode("overwrite").parquet(output_path_for(spark, "signup-quarantine", base_dir))
+    return checked.select("request_id", "problems", "accepted")

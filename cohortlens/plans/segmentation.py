@@ -24,7 +24,7 @@ from cohortlens.operators.kmeans import ClusteringInputError, assign, check_feat
 from cohortlens.operators.scoring import SegmentModel, model_exists, validate_models
 from cohortlens.operators.sweep import mark_best
 from cohortlens.plans.base import CustomerBase, customer_base
-from cohortlens.session import output_path_for
+from cohortlens.session import output_path_for, require_checkpoint_dir
 from cohortlens.sources.tables import nan_as_null, read_table
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,13 @@ def _labelling_set(named: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    require_checkpoint_dir(out.sparkSession)
+    return out.checkpoint()
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    """A few rows per model as plain values, so that ranking does not carry the plans of all fits."""
+    return rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
 
 
 def metric_rows(base: CustomerBase, labs: DataFrame, inertia_for: list[str]) -> DataFrame:
@@ -84,12 +90,11 @@ def metric_rows(base: CustomerBase, labs: DataFrame, inertia_for: list[str]) ->
     inert = M.inertia(pts, labs, 2, mom)
     inert = inert.withColumn("value", F.when(F.col("config_id").isin(*inertia_for) if inertia_for else F.lit(False), F.col("value")))
     inert = inert.withColumn("available", F.col("value").isNotNull())
-    return (
+    return _settled(
         M.silhouette(pts, labs)
         .unionByName(M.calinski_harabasz(pts, labs, 2, mom))
         .unionByName(M.davies_bouldin(pts, labs, 2, mom))
         .unionByName(inert)
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
 
@@ -134,9 +139,9 @@ def evaluation_suite_fixed_start(spark: SparkSession, base_dir: str) -> DataFram
     base = customer_base(spark, base_dir)
     km_labs, km_rows = _fixed_start_scores(base)
     db = dbscan(base.vectors(), eps=5.0, min_samples=4).select(F.lit("dbscan_eps5").alias("config_id"), "shopper_id", "cluster")
-    db = db.persist(StorageLevel.MEMORY_AND_DISK)
+    db = db.checkpoint()
     labs = km_labs.unionByName(db)
-    guard = M.labelling_guard(labs).persist(StorageLevel.MEMORY_AND_DISK)
+    guard = _settled(M.labelling_guard(labs))
     kept = [r["config_id"] for r in guard.where(F.col("n_clusters") >= 1).collect()]
     if not kept:
         raise ClusteringInputError("every candidate fit produced no cluster")
@@ -150,7 +155,7 @@ def evaluation_suite_fixed_start(spark: SparkSession, base_dir: str) -> DataFram
 
 def rank_candidates(spark: SparkSession, rows: DataFrame, guard: DataFrame, algorithms: dict[str, str]) -> DataFrame:
     """Comparison table with composite score and rank, plus each candidate's algorithm."""
-    cmp = S.compare_models(rows, guard).persist(StorageLevel.MEMORY_AND_DISK)
+    cmp = _settled(S.compare_models(rows, guard))
     ranked = S.rank_models(cmp)
     alg = spark.createDataFrame(list(algorithms.items()), "config_id string, algorithm string")
     return cmp.join(ranked, "config_id").join(F.broadcast(alg), "config_id").select(
@@ -161,7 +166,7 @@ def rank_candidates(spark: SparkSession, rows: DataFrame, guard: DataFrame, algo
 def score_candidates(base: CustomerBase, labs: DataFrame, algorithms: dict[str, str], inertia_for: list[str]) -> DataFrame:
     """The four metrics, composite score and rank for a labelling set on the standardized features."""
     rows = metric_rows(base, labs, inertia_for)
-    return rank_candidates(base.spark, rows, M.labelling_guard(labs), algorithms)
+    return rank_candidates(base.spark, rows, _settled(M.labelling_guard(labs)), algorithms)
 
 
 # --------------------------------------------------------------- whole segmentation

@@ -41,8 +41,8 @@ SELECT 'annual_income_k' AS feature, quantile_cont(annual_income_k, 0.25) AS low
 UNION ALL
 SELECT 'spending_score', quantile_cont(spending_score, 0.25), quantile_cont(spending_score, 0.75) FROM c"""
 
-SELECT_FEATURES_SQL = CLEANED + """
-SELECT shopper_id, age, annual_income_k, spending_score FROM c"""
+SELECT_FEATURES_SQL = """
+SELECT DISTINCT shopper_id, age, annual_income_k, spending_score FROM shoppers"""
 
 HISTOGRAM_SQL = CLEANED + """,
 long AS (

@@ -59,6 +59,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def table_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Modification time and size of a table's folder or file; both change when rows are added."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath).getModificationTime(), fs.getContentSummary(jpath).getLength()
+
+
 def output_path_for(spark: SparkSession, name: str, base_dir: str) -> str:
     """Output folder of a job for one input folder (stable across runs)."""
     import hashlib

@@ -1,10 +1,10 @@
 """Scoring sign-ups as they arrive, with Structured Streaming.
 
-The sign-up table is read as a file stream. Repeated deliveries are dropped
-with ``dropDuplicatesWithinWatermark`` on ``request_id``: a repeat is
-byte-identical to the first delivery, ``received_at`` included, so the watermark
-on ``received_at`` bounds the state without letting a repeat through. Lateness
-of ``submitted_at`` plays no part, so no late submission is dropped.
+The sign-up table is read as a file stream, in any order. A repeated delivery is
+byte-identical to the first, ``received_at`` included. Output is therefore
+partitioned by the day of ``received_at``, and a batch is compared with the earlier
+output of its own days only. There is no watermark, so no row is too late, and no
+state that grows.
 
 Each micro-batch is range-checked and scored with the saved model (a narrow
 projection with the model's numbers as literals). ``foreachBatch`` writes the
@@ -19,40 +19,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import validation as V
-from cohortlens.plans.segmentation import DEFAULT_MODEL_ID, score_with_catalog, scoring_model
-from cohortlens.session import output_path_for
+from cohortlens.plans.segmentation import DEFAULT_MODEL_ID, scoring_model
+from cohortlens.session import output_path_for, path_exists
 from cohortlens.sources.tables import nan_as_null, read_table
 
 SCORED_COLUMNS = ["request_id", "shopper_id", "cluster", "distance", "persona", "strategy"]
 
 
 def start_scoring(spark: SparkSession, base_dir: str, model_id: int = DEFAULT_MODEL_ID, out_dir: str | None = None,
-                  watermark: str = "2 days", available_now: bool = True, max_files_per_trigger: int | None = None):
+                  available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the streaming query; returns (StreamingQuery, output folder)."""
     model = scoring_model(spark, base_dir, model_id)
     catalog = read_table(spark, base_dir, "persona_catalog").select("persona", "strategy")
-    out_dir = out_dir or output_path_for(spark, "signup-stream", base_dir)
+    out_dir = out_dir or output_path_for(spark, f"signup-stream-{model_id}", base_dir)
     # The table may be one file or many (later drops); a glob picks all of them.
     source = f"{base_dir.rstrip('/')}/signups*.parquet"
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = (
-        reader.parquet(source)
-        .withWatermark("received_at", watermark)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = V.range_problems(nan_as_null(batch)).persist()
-        checked.where(~F.col("accepted")).select("request_id", "shopper_id", "problems", "received_at") \
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        score_with_catalog(model, checked.where(F.col("accepted")), catalog) \
-            .write.mode("overwrite").parquet(f"{out_dir}/scored/batch={batch_id}")
+        own = batch.dropDuplicates(["request_id"]).withColumn("received_date", F.to_date("received_at")).persist()
+        days = [r["received_date"] for r in own.select("received_date").distinct().collect()]
+        fresh = own
+        for folder in (f"{out_dir}/scored", f"{out_dir}/quarantine"):
+            if path_exists(spark, folder):
+                earlier = spark.read.schema("request_id long, batch long, received_date date").parquet(folder)
+                earlier = earlier.where((F.col("batch") != batch_id) & F.col("received_date").isin(days))
+                fresh = fresh.join(earlier.select("request_id"), "request_id", "left_anti")
+        checked = V.range_problems(nan_as_null(fresh)).persist()
+        rejected = checked.where(~F.col("accepted")).select("request_id", "shopper_id", "problems", "received_at", "received_date")
+        scored = model.score(checked.where(F.col("accepted")), ["request_id", "shopper_id", "received_date"])
+        scored = scored.join(catalog, "persona", "left").select(*SCORED_COLUMNS, "received_date")
+        for rows, name in ((rejected, "quarantine"), (scored, "scored")):
+            rows.write.mode("overwrite").partitionBy("received_date").parquet(f"{out_dir}/{name}/batch={batch_id}")
         checked.unpersist()
+        own.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    writer = reader.parquet(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), out_dir
 

@@ -8,7 +8,7 @@ from cohortlens.operators.dbscan import DBSCANParameterError, dbscan
 from cohortlens.operators.gmm import GMMError, fit_gmm, gmm_labels
 from cohortlens.operators.kmeans import ClusteringInputError, assign, kmeans_best_of, lloyd_fixed_start, lloyd_fixed_start_many, validate_fit_input
 
-from conftest import blobs, points_df
+from sample_points import blobs, points_df
 
 
 def _ari(a, b):

@@ -4,7 +4,7 @@ import pytest
 from cohortlens.operators import metrics as M
 from cohortlens.operators import selection as S
 
-from conftest import points_df
+from sample_points import points_df
 
 
 def brute_silhouette(X, lab):

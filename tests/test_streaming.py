@@ -42,3 +42,16 @@ def test_stream_resumes_without_loss_or_repeats(spark, small_dir, tmp_path):
     assert 0 < first < got.count()
     assert got.count() == got.select("request_id").distinct().count()
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_older_drop_second_repeats_and_another_model(spark, small_dir, tmp_path):
+    base = str(tmp_path / "tables")
+    parts = _folder_with_split_signups(spark, small_dir, base)
+    for model_id in (7001, 7002):
+        out = str(tmp_path / f"out-{model_id}")
+        for i in (2, 0, 1):
+            if model_id == 7001:
+                _drop(parts, base, i)
+            start_scoring(spark, base, model_id, out_dir=out)[0].awaitTermination()
+        want = score_signups(spark, small_dir, model_id, out_dir=str(tmp_path / f"batch-{model_id}"))
+        assert sorted(tuple(r) for r in read_scored(spark, out).collect()) == sorted(tuple(r) for r in want.collect())
