@@ -150,21 +150,6 @@ def repeated_keys(rows: DataFrame, keys: Keys, buckets: int, place_per_owner: bo
     return dealt.groupBy("bucket").applyInArrow(test, "key long, owner long, place int, holders int")
 
 
-def repeated_places(rows: DataFrame, keys: Keys, buckets: int) -> DataFrame:
-    """As :func:`repeated_keys`, but only ``(owner, places)``: packed 32-bit places, some for each owner in a row."""
-
-    def test(table: pa.Table) -> pa.Table:
-        found = _test(table, False)
-        owner, place = found.column("owner").to_numpy(), found.column("place").to_numpy()
-        order = np.argsort(owner, kind="stable")
-        owner, place = owner[order], place[order]
-        start = np.flatnonzero(run_starts(owner))
-        packed = [p.tobytes() for p in np.split(place, start[1:])] if len(start) else []
-        return pa.table({"owner": pa.array(owner[start]), "places": pa.array(packed, pa.binary())})
-
-    return rows.mapInArrow(_dealer(keys, buckets, False), _PACKED).groupBy("bucket").applyInArrow(test, "owner long, places binary")
-
-
 def bucket_count(rows: DataFrame) -> int:
     """Buckets for a table's keys: a few for each input partition, so that one bucket fits a task."""
     return min(30_000, max(8, 4 * rows.rdd.getNumPartitions()))

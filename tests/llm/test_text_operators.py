@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import random
 import re
 
 import pytest
@@ -61,7 +62,7 @@ def test_components_equal_brute_force(documents, texts):
     assert kept.columns == documents.columns
 
 
-def test_repeated_bytes_equal_brute_force(documents, texts):
+def _without_repeats(texts):
     data = [(doc_id, (text or "").encode()) for doc_id, text in texts]
     seen = collections.Counter(b[i : i + 200] for _, b in data for i in range(len(b) - 199))
     want = []
@@ -72,8 +73,24 @@ def test_repeated_bytes_equal_brute_force(documents, texts):
                 covered[i : i + 200] = b"\1" * 200
         kept = bytes(c for c, gone in zip(b, covered, strict=True) if not gone)
         want.append((doc_id, len(b), sum(covered), len(re.findall(rb"\x01+", bytes(covered))), hashlib.sha256(kept).hexdigest()))
+    return want
+
+
+def test_repeated_bytes_equal_brute_force(documents, texts):
     found = repeated_bytes.remove_repeated_bytes(documents).withColumn("kept", F.sha2("kept", 256))
-    assert _plain(found.collect()) == _plain(want)
+    assert _plain(found.collect()) == _plain(_without_repeats(texts))
+
+
+def test_repeated_bytes_of_a_line_in_many_surroundings(spark):
+    # made-up texts: one line between different words, whole, shortened or at the edge of a text
+    line, draw = " ".join(WORDS[100:160]), random.Random(5)
+    texts = []
+    for i in range(400):
+        around = [" ".join(draw.choices(WORDS, k=draw.choice([0, 3, 40]))) for _ in range(2)]
+        texts.append((i, f"{around[0]} {line[draw.choice([0, 0, 30, 99]) :]} {around[1]}"))
+    frame = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = repeated_bytes.remove_repeated_bytes(frame).withColumn("kept", F.sha2("kept", 256))
+    assert _plain(found.collect()) == _plain(_without_repeats(texts))
 
 
 def test_personal_data_spans(spark):
