@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import cohortlens.operators.dbscan as dbscan_module
 from cohortlens.operators import hierarchy as H
 from cohortlens.operators import metrics as M
 from cohortlens.operators.dbscan import DBSCANParameterError, dbscan
@@ -266,3 +267,10 @@ def test_dbscan_links_with_split_cells(spark, monkeypatch):
         got = {r.shopper_id: (r.cluster, r.is_core) for r in dbscan(points_df(spark, X), eps, ms).collect()}
         lab, core = brute_dbscan(X, eps, ms)
         assert all(got[i] == (lab[i], core[i]) for i in range(len(X)))
+
+
+def test_dbscan_joins_a_chain_of_cells_without_a_driver_graph(spark, monkeypatch):
+    monkeypatch.setattr(dbscan_module, "MAX_DRIVER_GRAPH", 0)
+    chain = np.array([[0.4 * i, 0.0] for i in range(8)] + [[50.0 + 0.4 * i, 0.0] for i in range(3)])
+    found = {r.shopper_id: r.cluster for r in dbscan_module.dbscan(points_df(spark, chain), eps=0.5, min_samples=2).collect()}
+    assert [found[i] for i in sorted(found)] == [0] * 8 + [1] * 3
