@@ -1,13 +1,14 @@
 """Finds benchmark items in documents, also when their numbers, names or units were changed.
 
-Text becomes a template: numbers, names and units turn into typed placeholders. Windows of a
-document's template are looked up among those of the benchmark, and where enough windows of an item
-line up, the values behind the placeholders have to replace one another consistently.
+Text becomes a template: numbers, names and units turn into typed placeholders, a name of several
+words into one. Windows of a document's template are looked up among those of the benchmark. Where
+enough windows of an item follow one another in its order, also with words put in or left out between
+them, the values behind the placeholders have to replace one another consistently.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,7 +46,7 @@ _UNIT_HASHES = _unit_hashes()
 
 
 class Template:
-    """The words of some rows, as literal hashes and as a template with typed placeholders."""
+    """The words of some rows, and their terms: literal words and typed placeholders."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         plain = data.copy()
@@ -66,79 +67,129 @@ class Template:
         name = capital & ~first_word[:-1] & ~ends_sentence & ~number
         in_row = self.values ^ mix(np.repeat(np.arange(len(offsets) - 1), np.diff(self.first)).astype(np.uint64))
         name |= capital & np.isin(in_row, in_row[name])  # a name elsewhere in the row is one at the start, too
-        self.slots = number * _NUMBER + name * _NAME + unit * _UNIT
+        self.words = self.values
+        slots = number * _NUMBER + name * _NAME + unit * _UNIT
+        joined = np.append(False, name[1:] & name[:-1] & (starts[1:] - ends[:-1] == 1)) & ~first_word[:-1] if len(name) else name
+        begin = np.flatnonzero(~joined)
+        self.term = np.cumsum(~joined) - 1
+        self.slots, self.values = slots[begin], self.words[begin].copy()
+        for at in np.flatnonzero(joined).tolist():  # a name's value depends on all its words, in order
+            self.values[self.term[at]] = mix(self.values[self.term[at], None] ^ self.words[at])[0]
         self.hashes = np.where(self.slots > 0, self.slots, self.values)
+        self.first_word, self.first = self.first, np.searchsorted(begin, self.first)
+        self.begin = begin
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of every run of words: as a template, and with all values, which finds verbatim copies anywhere.
+    def windows(self, width: int, verbatim: bool) -> np.ndarray:
+        """Hashes of every run of terms as a template, or of every run of words, which finds verbatim copies anywhere.
 
-        Runs with few literal words have their values in both.
+        Runs with few literal words have their values in the template, too.
         """
+        if verbatim:
+            return windows(self.words, width)
         literal = np.append(0, np.cumsum(self.slots == 0))
         every = windows(self.hashes, width)
         few = literal[width:] - literal[:-width] < min(LEAST_LITERAL, width) if len(every) else np.zeros(0, bool)
-        exact = windows(self.values, width)
-        return np.where(few, exact, every), exact
+        return np.where(few, windows(self.values, width), every)
+
+
+def _in_order(hits: list[tuple[int, int, bool]]) -> list[tuple[int, int, bool]]:
+    """The longest sequence of hits ``(place in the text, place in the item, ...)`` that ascends in both."""
+    hits = sorted(hits, key=lambda h: (h[0], -h[1]))
+    ends: list[int] = []
+    last: list[int] = []
+    before = [-1] * len(hits)
+    for n, hit in enumerate(hits):
+        at = bisect_left(ends, hit[1])
+        before[n] = last[at - 1] if at else -1
+        ends[at : at + 1], last[at : at + 1] = [hit[1]], [n]
+    chain, n = [], last[-1]
+    while n >= 0:
+        chain.append(hits[n])
+        n = before[n]
+    return chain[::-1]
 
 
 class Benchmark:
-    """Windows of benchmark items by hash, and the items' templates to compare values with."""
+    """Windows of benchmark items by hash, and the items' templates to compare names with."""
 
     def __init__(self, items: list[tuple]):
         items = [x for x in items if x[1]]
         data, offsets = column_bytes(pa.array([x[1] for x in items], pa.string()))
         self.ids, self.text = [x[0] for x in items], Template(data, offsets)
-        first = self.text.first
-        size = np.diff(first)
-        self.width = np.minimum(size, WINDOW)
-        found = []
-        for width in distinct(self.width[size >= LEAST_WORDS]).tolist():
-            template, exact = self.text.windows(width)
-            own = np.flatnonzero((self.width == width) & (size >= LEAST_WORDS))
-            for i in own.tolist():
-                at = np.arange(first[i], first[i + 1] - width + 1)
-                found += [(np.full(len(at), width), every[at], np.full(len(at), i), at - first[i]) for every in (template, exact)]
-        self.by_width = {}
-        if found:
-            widths, hashes, item, place = (np.concatenate(x) for x in zip(*found, strict=True))
-            for width in distinct(widths).tolist():
-                own = np.flatnonzero(widths == width)
-                own = own[np.argsort(hashes[own], kind="stable")]
+        words, terms = np.diff(self.text.first_word), np.diff(self.text.first)
+        self.width = np.minimum(terms, WINDOW)
+        self.count = terms - self.width + 1
+        self.tables = {}
+        for verbatim, first, size in ((False, self.text.first, terms), (True, self.text.first_word, words)):
+            widths = np.minimum(size, WINDOW)
+            for width in distinct(widths[words >= LEAST_WORDS]).tolist():
+                own = np.flatnonzero((widths == width) & (words >= LEAST_WORDS))
+                n = size[own] - width + 1
+                item = np.repeat(own, n)
+                at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[item]
+                hashes = self.text.windows(width, verbatim)[at]
+                place = np.minimum((self.text.term[at] if verbatim else at) - self.text.first[item], self.count[item] - 1)
+                order = np.argsort(hashes, kind="stable")
                 known = np.zeros(1 << 20, bool)
-                known[(hashes[own] & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-                self.by_width[width] = known, hashes[own], item[own], place[own]
+                known[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+                self.tables[verbatim, width] = known, hashes[order], item[order], place[order]
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float, bool, int]]:
         """``(row, item, share of the item's windows, values changed, first word)`` of each item found."""
-        text, size = Template(data, offsets), np.diff(self.text.first)
-        for width, (known, hashes, item, place) in self.by_width.items():
-            hits: dict[tuple[int, int], set[int]] = defaultdict(set)
-            for every in text.windows(width):
-                at = np.flatnonzero(known[(every & np.uint64((1 << 20) - 1)).astype(np.int64)])
-                low, high = np.searchsorted(hashes, every[at], "left"), np.searchsorted(hashes, every[at], "right")
-                for p, a, b in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist(), strict=True):
-                    for k in range(a, b):
-                        hits[int(item[k]), p - int(place[k])].add(int(place[k]))
-            best: dict[tuple[int, int], tuple] = {}
-            for (i, start), places in hits.items():
-                share = len(places) / (size[i] - width + 1)
-                row = int(np.searchsorted(text.first, start + min(places), "right")) - 1
-                inside = max(places) + start + width <= text.first[row + 1] and start + min(places) >= text.first[row]
-                if share >= LEAST_SHARE and inside:
-                    fits, changed = self._compare(text, i, start, places, width)
-                    if fits:
-                        best[row, i] = max(best.get((row, i), (0.0,)), (share, changed, start + min(places) - int(text.first[row])))
-            for (row, i), (share, changed, start) in best.items():
-                yield row, i, share, changed, start
-
-    def _compare(self, text: Template, i: int, start: int, places: set[int], width: int) -> tuple[bool, bool]:
-        """Whether values replace one another one to one, and whether any changed."""
-        words = sorted({p + j for p in places for j in range(width)})
-        theirs, ours = np.array(words) + self.text.first[i], np.array(words) + start
-        slot = self.text.slots[theirs] > 0
-        pairs = set(zip(self.text.values[theirs[slot]].tolist(), text.values[ours[slot]].tolist(), strict=True))
-        one_to_one = len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
-        return one_to_one, any(a != b for a, b in pairs)
+        text = Template(data, offsets)
+        hits: dict[tuple[int, int], dict[tuple[int, int], bool]] = {}
+        for (verbatim, width), (known, hashes, item, place) in self.tables.items():
+            every, first = text.windows(width, verbatim), text.first_word if verbatim else text.first
+            at = np.flatnonzero(known[(every & np.uint64((1 << 20) - 1)).astype(np.int64)])
+            low, high = np.searchsorted(hashes, every[at], "left"), np.searchsorted(hashes, every[at], "right")
+            row = np.searchsorted(first, at, "right") - 1
+            found = (high > low) & (at + width <= first[np.minimum(row + 1, len(first) - 1)])
+            at, row, low, high = at[found], row[found], low[found], high[found]
+            start = text.term[at] if verbatim else at
+            for r, p, a, b in zip(row.tolist(), start.tolist(), low.tolist(), high.tolist(), strict=True):
+                for i, q in zip(item[a:b].tolist(), place[a:b].tolist(), strict=True):
+                    hits.setdefault((r, i), {}).setdefault((p, q), not verbatim)
+        for (row, i), places in hits.items():
+            best = max(self._matches(text, i, [(p, q, template) for (p, q), template in places.items()]), default=None)
+            if best:
+                yield row, i, best[0], best[1], int(text.begin[best[2]] - text.first_word[row])
+
+    def _matches(self, text: Template, i: int, hits: list[tuple[int, int, bool]]) -> Iterator[tuple[float, bool, int]]:
+        """``(share, values changed, first term)`` where enough windows line up, at one offset or at several near ones."""
+        need, near = LEAST_SHARE * self.count[i], max(WINDOW, int(self.count[i]) // 4)
+        by_offset: dict[int, list] = {}
+        for hit in hits:
+            by_offset.setdefault(hit[0] - hit[1], []).append(hit)
+        offsets, end = sorted(by_offset), 0
+        groups = [sorted(x) for x in by_offset.values()]
+        for n, offset in enumerate(offsets):
+            before = end
+            while end < len(offsets) and offsets[end] <= offset + near:
+                end += 1
+            if end > before and end - n > 1:
+                groups.append(_in_order([h for o in offsets[n:end] for h in by_offset[o]]))
+        width = int(self.width[i])
+        for group in groups:
+            # windows between two hits count, too, if at most one of the item's words there has no match
+            lined_up = len(group) + sum(
+                b[1] - a[1] - 1 for a, b in zip(group[:-1], group[1:], strict=True) if b[1] - a[1] <= width + 1 and b[0] - a[0] <= width + near
+            )
+            if lined_up >= need:
+                fits, changed = self._compare(text, i, group, width)
+                if fits:
+                    yield float(lined_up / self.count[i]), changed, group[0][0]
+
+    def _compare(self, text: Template, i: int, group: list[tuple[int, int, bool]], width: int) -> tuple[bool, bool]:
+        """Whether values replace one another one to one, and whether any value changed."""
+        words = sorted({(p + j, q + j) for p, q, template in group if template for j in range(width)})
+        if not words:
+            return True, False
+        ours, theirs = np.array(words).T
+        theirs = theirs + self.text.first[i]
+        old, new, slot = self.text.values[theirs], text.values[ours], self.text.slots[theirs]
+        names = set(zip(old[slot > 0].tolist(), new[slot > 0].tolist(), strict=True))
+        one_to_one = len({a for a, _ in names}) == len(names) == len({b for _, b in names})
+        return one_to_one, bool((old != new)[slot > 0].any())
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:

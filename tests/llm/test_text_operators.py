@@ -125,6 +125,25 @@ def test_benchmark_items_with_other_names_and_numbers(spark):
     assert clean.columns == documents.columns
 
 
+def _reworded(spark, item, texts):
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in decontamination.without_benchmark_items(documents, items).collect()}
+    return [i not in kept for i in range(len(texts))]
+
+
+def test_benchmark_items_with_words_put_in_or_left_out(spark):
+    # a question made up for the test
+    item = "On the way to the old market in London a farmer sold all of the ripe plums that he had picked with Tom before the rain came down"
+    texts = [
+        item.replace("sold all", "sold nearly all"),
+        item.replace("ripe ", ""),
+        item.replace("London", "New York").replace("Tom", "Mary Ann"),
+        "On the way to the old market we met nobody and then the rain came down",
+    ]
+    assert _reworded(spark, item, texts) == [True, True, True, False]
+
+
 def test_passages_with_small_changes(spark):
     same = WORDS[:55]
     changed = [*same[:20], "other", *same[21:33], *same[34:]]
