@@ -3,7 +3,7 @@
 Text becomes a template: numbers, names and units turn into typed placeholders, a name of several
 words into one. Windows of a document's template are looked up among those of the benchmark. Where
 enough windows of an item follow one another in its order, also with words put in or left out between
-them, the values behind the placeholders have to replace one another consistently.
+them, its names have to be replaced consistently. Numbers and units may take any value.
 """
 
 from __future__ import annotations
@@ -180,14 +180,14 @@ class Benchmark:
                     yield float(lined_up / self.count[i]), changed, group[0][0]
 
     def _compare(self, text: Template, i: int, group: list[tuple[int, int, bool]], width: int) -> tuple[bool, bool]:
-        """Whether values replace one another one to one, and whether any value changed."""
+        """Whether names replace one another one to one, and whether any value changed."""
         words = sorted({(p + j, q + j) for p, q, template in group if template for j in range(width)})
         if not words:
             return True, False
         ours, theirs = np.array(words).T
         theirs = theirs + self.text.first[i]
         old, new, slot = self.text.values[theirs], text.values[ours], self.text.slots[theirs]
-        names = set(zip(old[slot > 0].tolist(), new[slot > 0].tolist(), strict=True))
+        names = set(zip(old[slot == _NAME].tolist(), new[slot == _NAME].tolist(), strict=True))
         one_to_one = len({a for a, _ in names}) == len(names) == len({b for _, b in names})
         return one_to_one, bool((old != new)[slot > 0].any())
 

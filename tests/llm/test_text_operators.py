@@ -144,6 +144,13 @@ def test_benchmark_items_with_words_put_in_or_left_out(spark):
     assert _reworded(spark, item, texts) == [True, True, True, False]
 
 
+def test_benchmark_items_with_numbers_that_coincide(spark):
+    # questions made up for the test
+    ask = "When Tom has {} apples and gives {} apples to Anna how many apples does Tom have left"
+    assert _reworded(spark, ask.format(12, 5), [ask.format(7, 7)]) == [True]
+    assert _reworded(spark, ask.format(2, 2), [ask.format(3, 4).replace("Tom", "Peter")]) == [True]
+
+
 def test_passages_with_small_changes(spark):
     same = WORDS[:55]
     changed = [*same[:20], "other", *same[21:33], *same[34:]]
