@@ -166,6 +166,30 @@ def test_passages_with_small_changes(spark):
     assert all(80 <= r.start <= 84 and 130 <= r.end <= 135 for r in found)
 
 
+@pytest.fixture(scope="module")
+def found_passages(spark):
+    fill = iter(f"f{i}" for i in range(100_000))
+
+    def around(words):
+        return " ".join([*(next(fill) for _ in range(20)), *words, *(next(fill) for _ in range(20))])
+
+    texts = {}
+    for first, copies in ((0, 1), (100, 12)):  # each half of a passage is in one or in many other texts
+        words = [f"{first}{w}" for w in WORDS[:80]]
+        parts = [words, words, *[words[:40], words[40:]] * copies]
+        texts |= {first + i: around(part) for i, part in enumerate(parts)}
+    for i in range(1000, 1080, 2):  # every tenth word is replaced
+        words = [f"p{i}x{n}" for n in range(60)]
+        texts |= {i: " ".join(words), i + 1: " ".join("other" if n % 10 == 4 else w for n, w in enumerate(words))}
+    return passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+
+
+def test_passages_with_every_tenth_word_replaced(found_passages):
+    found = [r for r in found_passages if r.doc_id >= 1000]
+    assert {r.doc_id // 2 for r in found} == set(range(500, 540))
+    assert all(r.end - r.start >= 55 and r.identity >= 0.88 for r in found)
+
+
 def test_main_text_drops_what_a_site_repeats(spark):
     page = "<html><body><div class=top-bar>Welcome</div><div><p>Story %d &amp; more<p>next<br>line</div><div id=comments><article>me too</article></div><div>About us</div>"
     pages = [(i, f"http://a.b/{i}", page % i) for i in range(12)] + [(98, "http://c.d", "<main>a<script>'</main>'</script> b"), (99, None, None)]
