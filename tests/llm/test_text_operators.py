@@ -184,6 +184,12 @@ def found_passages(spark):
     return passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
 
 
+def test_passages_whose_parts_are_in_other_texts(found_passages):
+    found = [r for r in found_passages if r.doc_id < 1000]
+    assert {frozenset((r.doc_id, r.source_doc_id)) for r in found} == {frozenset((0, 1)), frozenset((100, 101))}
+    assert {(r.start, r.end, r.source_start, r.source_end) for r in found} == {(20, 100, 20, 100)}
+
+
 def test_passages_with_every_tenth_word_replaced(found_passages):
     found = [r for r in found_passages if r.doc_id >= 1000]
     assert {r.doc_id // 2 for r in found} == set(range(500, 540))
