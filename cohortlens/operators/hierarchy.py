@@ -267,56 +267,6 @@ def agglomerative(points: DataFrame, k: int = 5, linkage: str = "ward", max_exac
     return points.select("shopper_id", "features").join(lab, "features").select("shopper_id", "cluster")
 
 
-SINGLE_IN_TASK = 20000
-
-
-def single_linkage(points: DataFrame, k: int = 5, in_task_limit: int = SINGLE_IN_TASK, max_rounds: int = 80) -> DataFrame:
-    """Exact single linkage: ``shopper_id, cluster``.
-
-    Up to ``in_task_limit`` distinct vectors, Prim's tree runs in one task. Above
-    it the cut is found without leaving Spark: the clusters after removing the
-    k - 1 longest tree edges are the connected components of the graph joining
-    points closer than a threshold t, for any t between the k-th and the
-    (k-1)-th longest edge. Components at a threshold are DBSCAN with
-    ``min_samples = 1`` (grid cells, neighbour-cell links, no all-pairs join), and
-    t is found by bisection on the component count.
-    """
-    from cohortlens.operators.dbscan import component_count, dbscan
-
-    _check("single", k)
-    vec = points.groupBy("features").agg(F.min("shopper_id").alias("min_id")).persist(StorageLevel.MEMORY_AND_DISK)
-    m = vec.count()
-    if m <= in_task_limit:
-        return agglomerative(points, k, "single")
-    if k > m:
-        raise HierarchyError(f"k = {k} exceeds the {m} distinct vectors")
-    reps = vec.select(F.col("min_id").alias("shopper_id"), "features").persist(StorageLevel.MEMORY_AND_DISK)
-    d = int(reps.select(F.max(F.size("features"))).first()[0])
-    ext = reps.agg(*[(F.max(F.col("features")[i]) - F.min(F.col("features")[i])).alias(f"e{i}") for i in range(d)]).first()
-    hi = (sum(float(ext[f"e{i}"] or 0.0) ** 2 for i in range(d)) ** 0.5) * 1.001 + 1e-9
-    lo = 0.0
-    found = None
-    for _ in range(max_rounds):
-        mid = (lo + hi) / 2.0
-        c = component_count(reps, mid)
-        if c == k:
-            found = dbscan(reps, mid, 1).select("shopper_id", "cluster")
-            break
-        if c > k:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-12 * max(1.0, hi):
-            break
-    if found is None:
-        # Several tree edges tie at the cut length; the in-task path resolves them.
-        if m > MAX_EXACT_SINGLE:
-            raise HierarchyError("tree edges tie at the cut length; too many vectors for the in-task path")
-        return agglomerative(points, k, "single")
-    mapping = vec.select("features", F.col("min_id").alias("shopper_id")).join(found, "shopper_id").select("features", "cluster")
-    return points.select("shopper_id", "features").join(mapping, "features").select("shopper_id", "cluster")
-
-
 def micro_cells(points: DataFrame, max_cells: int = MICRO_CLUSTERS) -> tuple[DataFrame, float]:
     """Grid cells over the features with at most ``max_cells`` non-empty cells.
 

@@ -8,17 +8,24 @@ narrow projection: no join against the centres, no shuffle, no Python.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+import time
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.geometry import nearest_centre_expr, usable_centre
+from cohortlens.operators.runs import add_row
 from cohortlens.session import path_exists
 
 MODEL_VERSION = "0.2.0"
 MODEL_FEATURES = ["annual_income_k", "spending_score"]
 KNOWN_ALGORITHMS = ["kmeans", "agglomerative", "dbscan", "gmm"]
+MODEL_SCHEMA = (
+    "model_id long, saved_at timestamp, model_version string, algorithm string, config string, "
+    "preprocessor struct<fitted:boolean,feature_names:array<string>,medians:array<double>,means:array<double>,sds:array<double>>, "
+    "scaled_centers array<array<double>>, centers_orig array<array<double>>, personas array<struct<cluster:int,persona:string>>"
+)
 REQUIRED_KEYS = ["model_version", "algorithm", "config", "preprocessor", "scaled_centers", "centers_orig", "personas"]
 
 
@@ -99,34 +106,17 @@ class SegmentModel:
 
     # ---------------------------------------------------------------- storage
 
-    def save(self, spark: SparkSession, path: str) -> str:
-        """Write the centres as a Parquet table and the rest as JSON metadata.
+    def save(self, spark: SparkSession, store: str) -> int:
+        """Add the model to a store and return its id.
 
-        Overwrites a model already at ``path``.
+        A store is a table of models with one file each. The file appears in one step, so a save that is
+        stopped leaves the store as it was, and earlier models stay.
         """
-        rows = [
-            (i, [float(v) for v in c] if c is not None else None,
-             [float(v) for v in o] if o is not None else None, self.personas.get(i))
-            for i, (c, o) in enumerate(zip(self.scaled_centers, self.centers_orig))
-        ]
-        spark.createDataFrame(rows, "cluster int, center_z array<double>, center_orig array<double>, persona string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/centres")
-        meta = asdict(self)
-        meta.pop("scaled_centers")
-        meta.pop("centers_orig")
-        meta["personas"] = {str(k): v for k, v in self.personas.items()}
-        meta_df = spark.createDataFrame([(json.dumps(meta),)], "value string")
-        meta_df.coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
-        return path
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
-        meta = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
-        rows = sorted(spark.read.parquet(f"{path}/centres").collect(), key=lambda r: r["cluster"])
-        meta["scaled_centers"] = [list(r["center_z"]) if r["center_z"] is not None else None for r in rows]
-        meta["centers_orig"] = [list(r["center_orig"]) if r["center_orig"] is not None else None for r in rows]
-        meta["personas"] = {int(k): v for k, v in meta["personas"].items()}
-        return cls(**meta)
+        model_id = time.time_ns()
+        preprocessor = (self.fitted, list(self.feature_names), list(self.medians), list(self.means), list(self.sds))
+        row = (model_id, self.model_version, self.algorithm, json.dumps(self.config), preprocessor, self.scaled_centers, self.centers_orig, sorted(self.personas.items()))
+        add_row(spark.createDataFrame([row], MODEL_SCHEMA.replace("saved_at timestamp, ", "")).withColumn("saved_at", F.current_timestamp()), store)
+        return model_id
 
     # ---------------------------------------------------------------- scoring
 
@@ -156,5 +146,13 @@ class SegmentModel:
         )
 
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/metadata") and path_exists(spark, f"{path}/centres")
+def load_saved(spark: SparkSession, store: str, model_id: int | None = None) -> SegmentModel:
+    """A model of a store, by default the one saved last; :class:`ModelRejected` if it can't be used."""
+    if not path_exists(spark, store):
+        raise ModelRejected(model_id, "absent")
+    saved = spark.read.schema(MODEL_SCHEMA).parquet(store)
+    saved = saved if model_id is None else saved.where(F.col("model_id") == F.lit(model_id))
+    row = saved.withColumn("reason", model_reason_expr()).orderBy(F.desc("saved_at"), F.desc("model_id")).first()
+    if row is None or row["reason"]:
+        raise ModelRejected(model_id, row["reason"] if row else "absent")
+    return SegmentModel.from_row(row)

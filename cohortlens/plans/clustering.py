@@ -14,12 +14,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.geometry import nearest_centre_expr
 from cohortlens.operators import hierarchy as H
 from cohortlens.operators import metrics as M
 from cohortlens.operators.dbscan import dbscan as dbscan_op
+from cohortlens.operators.features import NUMERIC_FEATURES, fit_mode, fit_scaler, impute_mode, standardize
 from cohortlens.operators.gmm import fit_gmm, gmm_labels
-from cohortlens.functions.geometry import nearest_centre_expr
 from cohortlens.operators.kmeans import ClusteringInputError, assign, canonical_order, kmeans_best_of, kmeans_restarts, validate_fit_input
+from cohortlens.operators.single_linkage import single_linkage as single_linkage_op
 from cohortlens.plans.base import customer_base
 from cohortlens.session import require_checkpoint_dir
 from cohortlens.sources.tables import read_table
@@ -122,7 +124,7 @@ def agglomerative_micro(spark: SparkSession, base_dir: str, k: int = 5, linkage:
 
 def single_linkage(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     base = customer_base(spark, base_dir)
-    return H.single_linkage(base.vectors(), k)
+    return single_linkage_op(base.vectors(), k)
 
 
 def dbscan(spark: SparkSession, base_dir: str, eps: float = 0.5, min_samples: int = 4) -> DataFrame:
@@ -130,6 +132,15 @@ def dbscan(spark: SparkSession, base_dir: str, eps: float = 0.5, min_samples: in
     return dbscan_op(base.vectors(), eps, min_samples)
 
 
+def dbscan_full_profile(spark: SparkSession, base_dir: str, eps: float = 0.5, min_samples: int = 4) -> DataFrame:
+    """Density clustering on age, income, spending and genre; the genre counts as if one-hot encoded."""
+    base = customer_base(spark, base_dir)
+    stats = fit_scaler(base.cleaned, NUMERIC_FEATURES)
+    scaled = standardize(impute_mode(base.cleaned, fit_mode(base.cleaned)), stats, ["shopper_id", "genre"])
+    points = scaled.select("shopper_id", "genre", F.array(*stats.z_columns()).alias("features"))
+    return dbscan_op(points, eps, min_samples, category="genre")
+
+
 def _gmm_fit(spark, base_dir, k, covariance_type, seed):
     base = customer_base(spark, base_dir)
     pts = base.vectors()

@@ -4,7 +4,7 @@ The default segmentation standardizes income and spending, runs K-Means from the
 five anchor centres until labels settle, maps the centres back to original units
 and names each segment by persona, using the quartiles of all customers as
 breakpoints. The fitted model (statistics, centres, personas) is small and is
-saved as a Parquet table plus JSON metadata.
+added to a store as one row.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from cohortlens.operators import personas as P
 from cohortlens.operators import profiles as PR
 from cohortlens.operators import selection as S
 from cohortlens.operators import validation as V
-from cohortlens.operators.kmeans import ClusteringInputError, assign, check_feature_matrix, lloyd_fixed_start, lloyd_fixed_start_many
-from cohortlens.operators.scoring import SegmentModel, model_exists, validate_models
+from cohortlens.operators.kmeans import ClusteringInputError, KMeansFit, assign, check_feature_matrix, lloyd_fixed_start, lloyd_fixed_start_many
+from cohortlens.operators.runs import add_row
+from cohortlens.operators.scoring import ModelRejected, SegmentModel, load_saved, validate_models
 from cohortlens.operators.sweep import mark_best
 from cohortlens.plans.base import CustomerBase, customer_base
-from cohortlens.session import output_path_for, require_checkpoint_dir
+from cohortlens.session import output_path_for, require_checkpoint_dir, table_version
 from cohortlens.sources.tables import nan_as_null, read_table
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,7 @@ def kmeans_fixed_start(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.join(F.broadcast(cent), "cluster").select("shopper_id", "cluster", "center_income_z", "center_spending_z")
 
 
-def _fixed_start_candidates(base: CustomerBase, ks=(2, 3, 4, 5)):
+def fixed_start_candidates(base: CustomerBase, ks=(2, 3, 4, 5)):
     """Fixed-start fits for each k, advanced together and kept on the base for reuse."""
     cache = base.__dict__.setdefault("_fixed_fits", {})
     todo = [k for k in ks if k not in cache]
@@ -75,7 +76,7 @@ def _labelling_set(named: dict[str, DataFrame]) -> DataFrame:
     return out.checkpoint()
 
 
-def _settled(rows: DataFrame) -> DataFrame:
+def settled(rows: DataFrame) -> DataFrame:
     """A few rows per model as plain values, so that ranking does not carry the plans of all fits."""
     return rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
 
@@ -90,7 +91,7 @@ def metric_rows(base: CustomerBase, labs: DataFrame, inertia_for: list[str]) ->
     inert = M.inertia(pts, labs, 2, mom)
     inert = inert.withColumn("value", F.when(F.col("config_id").isin(*inertia_for) if inertia_for else F.lit(False), F.col("value")))
     inert = inert.withColumn("available", F.col("value").isNotNull())
-    return _settled(
+    return settled(
         M.silhouette(pts, labs)
         .unionByName(M.calinski_harabasz(pts, labs, 2, mom))
         .unionByName(M.davies_bouldin(pts, labs, 2, mom))
@@ -102,7 +103,7 @@ def _fixed_start_scores(base: CustomerBase):
     """Labelling set ``kmeans_k2..k5`` of the fixed-start fits and its metric rows (cached)."""
     cache = base.__dict__.setdefault("_fixed_scores", {})
     if "rows" not in cache:
-        cands = _fixed_start_candidates(base)
+        cands = fixed_start_candidates(base)
         labs = _labelling_set({f"kmeans_k{k}": lab for k, (_, lab) in cands.items()})
         cache["labs"] = labs
         cache["rows"] = metric_rows(base, labs, [f"kmeans_k{k}" for k in cands])
@@ -112,7 +113,7 @@ def _fixed_start_scores(base: CustomerBase):
 def elbow_curve_fixed_start(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inertia and silhouette for k = 2..5 from fixed starts, best silhouette marked."""
     base = customer_base(spark, base_dir)
-    cands = _fixed_start_candidates(base)
+    cands = fixed_start_candidates(base)
     pts = base.vectors()
     rows = []
     for k, (fit, labels) in cands.items():
@@ -141,7 +142,7 @@ def evaluation_suite_fixed_start(spark: SparkSession, base_dir: str) -> DataFram
     db = dbscan(base.vectors(), eps=5.0, min_samples=4).select(F.lit("dbscan_eps5").alias("config_id"), "shopper_id", "cluster")
     db = db.checkpoint()
     labs = km_labs.unionByName(db)
-    guard = _settled(M.labelling_guard(labs))
+    guard = settled(M.labelling_guard(labs))
     kept = [r["config_id"] for r in guard.where(F.col("n_clusters") >= 1).collect()]
     if not kept:
         raise ClusteringInputError("every candidate fit produced no cluster")
@@ -155,7 +156,7 @@ def evaluation_suite_fixed_start(spark: SparkSession, base_dir: str) -> DataFram
 
 def rank_candidates(spark: SparkSession, rows: DataFrame, guard: DataFrame, algorithms: dict[str, str]) -> DataFrame:
     """Comparison table with composite score and rank, plus each candidate's algorithm."""
-    cmp = _settled(S.compare_models(rows, guard))
+    cmp = settled(S.compare_models(rows, guard))
     ranked = S.rank_models(cmp)
     alg = spark.createDataFrame(list(algorithms.items()), "config_id string, algorithm string")
     return cmp.join(ranked, "config_id").join(F.broadcast(alg), "config_id").select(
@@ -166,7 +167,7 @@ def rank_candidates(spark: SparkSession, rows: DataFrame, guard: DataFrame, algo
 def score_candidates(base: CustomerBase, labs: DataFrame, algorithms: dict[str, str], inertia_for: list[str]) -> DataFrame:
     """The four metrics, composite score and rank for a labelling set on the standardized features."""
     rows = metric_rows(base, labs, inertia_for)
-    return rank_candidates(base.spark, rows, _settled(M.labelling_guard(labs)), algorithms)
+    return rank_candidates(base.spark, rows, settled(M.labelling_guard(labs)), algorithms)
 
 
 # --------------------------------------------------------------- whole segmentation
@@ -184,27 +185,31 @@ def _validate_and_check(base: CustomerBase, k: int) -> None:
         raise ClusteringInputError(f"feature checks failed: {s}, k={k}")
 
 
-def fit_default_model(base: CustomerBase, k: int = 5):
-    """The default fit: returns (model, labels DataFrame, personas DataFrame)."""
-    fit, labels = fixed_start_fit(base, k)
-    members = {r["cluster"] for r in labels.groupBy("cluster").count().collect()}
+def model_of_fit(base: CustomerBase, fit: KMeansFit, labels: DataFrame, all_centres: bool = False) -> SegmentModel:
+    """The model of a fixed-start fit; clusters without members have a persona only with ``all_centres``."""
     st = base.stats
-    orig = [[c[j] * st.sds[j] + st.means[j] for j in range(2)] for c in fit.centres]
-    rows = [(i, float(o[0]), float(o[1])) for i, o in enumerate(orig) if i in members]
-    personas = _centre_personas(base, rows).persist(StorageLevel.MEMORY_AND_DISK)
-    pmap = {r["cluster"]: r["persona"] for r in personas.collect()}
-    model = SegmentModel(
+    orig = [[float(c[j] * st.sds[j] + st.means[j]) for j in range(2)] for c in fit.centres]
+    members = range(len(orig)) if all_centres else sorted(r["cluster"] for r in labels.select("cluster").distinct().collect())
+    personas = _centre_personas(base, [(i, *orig[i]) for i in members])
+    return SegmentModel(
         algorithm="kmeans",
         feature_names=list(st.columns),
-        medians=[float(m) for m in st.medians],
+        medians=[None if m is None else float(m) for m in st.medians],
         means=list(st.means),
         sds=list(st.sds),
         scaled_centers=[list(map(float, c)) for c in fit.centres],
-        centers_orig=[list(map(float, o)) for o in orig],
-        personas=pmap,
-        config={"algorithm": "kmeans", "n_clusters": k, "init": "anchor centres", "max_iter": 300},
+        centers_orig=orig,
+        personas={r["cluster"]: r["persona"] for r in personas.collect()},
+        config={"algorithm": "kmeans", "n_clusters": len(orig), "init": "anchor centres", "max_iter": 300},
     )
-    return model, labels, personas
+
+
+def fit_default_model(base: CustomerBase, k: int = 5):
+    """The default fit: returns (model, labels DataFrame, personas DataFrame)."""
+    fit, labels = fixed_start_fit(base, k)
+    model = model_of_fit(base, fit, labels)
+    rows = [(i, *model.centers_orig[i], persona) for i, persona in sorted(model.personas.items())]
+    return model, labels, base.spark.createDataFrame(rows, "cluster int, income double, spending double, persona string")
 
 
 def segment_customers_fixed_start(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -260,12 +265,22 @@ def default_model_path(spark: SparkSession, base_dir: str) -> str:
     return output_path_for(spark, "segment-model", base_dir)
 
 
-def train_segment_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit the default segmentation and save it (overwriting a model already there)."""
-    base = customer_base(spark, base_dir)
-    model, _, _ = fit_default_model(base, 5)
-    model.save(spark, model_path or default_model_path(spark, base_dir))
-    return model_rows(spark, model)
+def _train_default(spark: SparkSession, base_dir: str, store: str) -> SegmentModel:
+    """Fit the default segmentation, save it with the state of the table it comes from, return the saved copy."""
+    state = _shoppers_state(spark, base_dir)
+    model, _, _ = fit_default_model(customer_base(spark, base_dir), 5)
+    model.config["trained_on"] = state
+    return load_saved(spark, store, model.save(spark, store))
+
+
+def _shoppers_state(spark: SparkSession, base_dir: str) -> list:
+    path = f"{base_dir.rstrip('/')}/shoppers.parquet"
+    return [path, *table_version(spark, path)]
+
+
+def train_segment_model(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Fit the default segmentation and save it in the store, where it becomes the model in use."""
+    return model_rows(spark, _train_default(spark, base_dir, store or default_model_path(spark, base_dir)))
 
 
 def validate_saved_models(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,11 +299,12 @@ def _saved_model(spark: SparkSession, base_dir: str, model_id: int):
 
 
 def load_or_train_model(spark: SparkSession, base_dir: str, model_id: int = DEFAULT_MODEL_ID,
-                        retrain: bool = False, model_path: str | None = None) -> DataFrame:
-    """Centres in use: the saved model if valid, else the default model trained and saved.
+                        retrain: bool = False, store: str | None = None) -> DataFrame:
+    """Centres in use: the requested saved model if valid, else the default model.
 
-    A discarded model's reason is logged and kept in ``discard_reason`` of the
-    saved default model's folder; ``retrain`` forces a fresh fit that replaces it.
+    The default model is taken from the store if the last one there is valid and was trained on the same
+    state of ``shoppers``; otherwise, and always with ``retrain``, it is trained and saved. Why the
+    requested model was discarded is logged and added to the table ``<store>-discarded``.
     """
     model, reason = (None, "retrain requested") if retrain else _saved_model(spark, base_dir, model_id)
     if model is not None:
@@ -296,14 +312,16 @@ def load_or_train_model(spark: SparkSession, base_dir: str, model_id: int = DEFA
                 for i, c in enumerate(model.scaled_centers)]
         return spark.createDataFrame(rows, "model_id long, cluster int, center_z array<double>, persona string, source string")
     log.warning("saved model %s not used: %s", model_id, reason)
-    path = model_path or default_model_path(spark, base_dir)
-    if not retrain and model_exists(spark, path):
-        trained = SegmentModel.load(spark, path)
-    else:
-        base = customer_base(spark, base_dir)
-        trained, _, _ = fit_default_model(base, 5)
-        trained.save(spark, path)
-    spark.createDataFrame([(model_id, reason)], "model_id long, reason string").write.mode("overwrite").json(f"{path}-discarded")
+    store = store or default_model_path(spark, base_dir)
+    add_row(spark.createDataFrame([(model_id, reason)], "model_id long, reason string").withColumn("at", F.current_timestamp()), f"{store}-discarded")
+    trained = None
+    if not retrain:
+        try:
+            trained = load_saved(spark, store)
+        except ModelRejected as exc:
+            log.info("no default model in use: %s", exc.reason)
+    if trained is None or trained.config.get("trained_on") != _shoppers_state(spark, base_dir):
+        trained = _train_default(spark, base_dir, store)
     return model_rows(spark, trained).select(
         F.lit(None).cast("long").alias("model_id"), "cluster", "center_z", "persona", F.lit("trained").alias("source")
     )
@@ -312,8 +330,6 @@ def load_or_train_model(spark: SparkSession, base_dir: str, model_id: int = DEFA
 def scoring_model(spark: SparkSession, base_dir: str, model_id: int) -> SegmentModel:
     model, reason = _saved_model(spark, base_dir, model_id)
     if model is None:
-        from cohortlens.operators.scoring import ModelRejected
-
         raise ModelRejected(model_id, reason)
     return model
 

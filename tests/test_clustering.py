@@ -2,12 +2,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-import cohortlens.operators.dbscan as dbscan_module
 from cohortlens.operators import hierarchy as H
 from cohortlens.operators import metrics as M
 from cohortlens.operators.dbscan import DBSCANParameterError, dbscan
 from cohortlens.operators.gmm import GMMError, fit_gmm, gmm_labels
 from cohortlens.operators.kmeans import ClusteringInputError, assign, kmeans_best_of, lloyd_fixed_start, lloyd_fixed_start_many, validate_fit_input
+from cohortlens.operators.single_linkage import single_linkage
 
 from sample_points import blobs, points_df
 
@@ -215,11 +215,11 @@ def test_stability_on_blobs(spark):
     assert np.mean(aris) > 0.9
 
 
-def test_single_linkage_threshold_path_matches_tree(spark):
+def test_single_linkage_matches_tree(spark):
     rng = np.random.default_rng(12)
     X = np.vstack([rng.normal(0, 0.4, (60, 2)), rng.normal(5, 0.4, (60, 2)), [[20.0, 20.0], [-9.0, 3.0], [2.5, 30.0]]])
     pts = points_df(spark, X)
-    got = _labels(H.single_linkage(pts, 4, in_task_limit=10))
+    got = _labels(single_linkage(pts, 4))
     want = brute_linkage(X, 4, "single")
     assert [got[i] for i in range(len(X))] == list(want)
 
@@ -269,8 +269,52 @@ def test_dbscan_links_with_split_cells(spark, monkeypatch):
         assert all(got[i] == (lab[i], core[i]) for i in range(len(X)))
 
 
-def test_dbscan_joins_a_chain_of_cells_without_a_driver_graph(spark, monkeypatch):
-    monkeypatch.setattr(dbscan_module, "MAX_DRIVER_GRAPH", 0)
-    chain = np.array([[0.4 * i, 0.0] for i in range(8)] + [[50.0 + 0.4 * i, 0.0] for i in range(3)])
-    found = {r.shopper_id: r.cluster for r in dbscan_module.dbscan(points_df(spark, chain), eps=0.5, min_samples=2).collect()}
-    assert [found[i] for i in sorted(found)] == [0] * 8 + [1] * 3
+def test_dbscan_joins_a_long_chain_of_cells(spark):
+    chain = np.array([[0.4 * i, 0.0] for i in range(40)] + [[50.0 + 0.4 * i, 0.0] for i in range(3)])
+    found = {r.shopper_id: r.cluster for r in dbscan(points_df(spark, chain), eps=0.5, min_samples=2).collect()}
+    assert [found[i] for i in sorted(found)] == [0] * 40 + [1] * 3
+
+
+@pytest.mark.parametrize("eps", [0.7, 1.6])
+def test_dbscan_in_five_dimensions_with_a_category(spark, monkeypatch, eps):
+    """A category gives the labels of its one-hot encoding, also where eps reaches other categories."""
+    import cohortlens.operators.dbscan as D
+
+    monkeypatch.setattr(D, "LINK_BLOCK", 5)
+    rng = np.random.default_rng(6)
+    X = np.round(np.vstack([rng.normal(0, 0.3, (90, 5)), rng.normal(1.5, 0.3, (60, 5)), rng.uniform(-2, 4, (40, 5))]), 1)
+    kinds = [None, "", "a", " a"]
+    code = rng.integers(0, 4, len(X))
+    rows = [(i, [float(v) for v in x], kinds[c]) for i, (x, c) in enumerate(zip(X, code))]
+    pts = spark.createDataFrame(rows, "shopper_id long, features array<double>, genre string")
+    got = {r.shopper_id: (r.cluster, r.is_core) for r in dbscan(pts, eps, 4, category="genre").collect()}
+    lab, core = brute_dbscan(np.hstack([X, np.eye(4)[code]]), eps, 4)
+    assert [got[i] for i in range(len(X))] == list(zip(lab, core))
+    with pytest.raises(DBSCANParameterError):
+        dbscan(pts, 0.5, 4, "cosine", "genre")
+
+
+def test_dbscan_of_nothing_and_of_points_without_numbers(spark):
+    empty = spark.createDataFrame([], "shopper_id long, features array<double>")
+    assert dbscan(empty).count() == 0
+    same = spark.createDataFrame([(i, []) for i in range(5)], "shopper_id long, features array<double>")
+    assert {(r.cluster, r.is_core) for r in dbscan(same, 0.5, 5).collect()} == {(0, True)}
+
+
+@pytest.mark.parametrize("k", [2, 5, 12])
+def test_single_linkage_with_ties_at_the_cut(spark, k):
+    """On a lattice all edges tie: whatever is cut, k connected clusters remain, and equal points stay together."""
+    X = np.array([[x, y] for x in range(5) for y in range(4)] + [[0, 0], [30, 0], [30, 1]], float)
+    got = _labels(single_linkage(points_df(spark, X), k))
+    assert set(got.values()) == set(range(k)) and got[0] == got[20]
+    assert list(dict.fromkeys(got[i] for i in range(len(X)))) == list(range(k))
+    assert got[21] not in {got[i] for i in range(21)}
+    for c in range(k):
+        members = [i for i in got if got[i] == c]
+        seen, todo = {members[0]}, [members[0]]
+        while todo:
+            here = todo.pop()
+            near = [j for j in members if j not in seen and np.abs(X[j] - X[here]).sum() <= 1]
+            seen.update(near)
+            todo += near
+        assert len(seen) == len(members)

@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators.scoring import SegmentModel, validate_models
+from cohortlens.operators.scoring import ModelRejected, SegmentModel, load_saved, validate_models
 from cohortlens.sources.intake import file_verdicts, parse_accepted
 
 
@@ -31,12 +31,24 @@ def test_unusable_model_scores_nothing(spark):
     assert _model([[0.0, 0.0]], {}).score(rows, ["request_id"]).count() == 0
 
 
-def test_model_round_trip(spark, tmp_path):
-    m = _model([[0.0, 1.0], [1.5, -2.0]], {0: "vip", 1: "budget"})
-    path = str(tmp_path / "model")
-    m.save(spark, path)
-    back = SegmentModel.load(spark, path)
-    assert back.scaled_centers == m.scaled_centers and back.personas == m.personas and back.means == m.means
+def test_store_keeps_versions_and_survives_a_stopped_save(spark, tmp_path):
+    store = str(tmp_path / "models")
+    with pytest.raises(ModelRejected):
+        load_saved(spark, store)
+    old = _model([[0.0, 1.0], [1.5, -2.0]], {0: "vip", 1: "budget"})
+    first = old.save(spark, store)
+    # what a save leaves behind when it is stopped before its file is in place
+    left = tmp_path / "models" / "_temporary" / "0" / "_temporary"
+    left.mkdir(parents=True)
+    (left / "part-00000.parquet").write_bytes(b"half a file")
+    back = load_saved(spark, store)
+    assert back.scaled_centers == old.scaled_centers and back.personas == old.personas and back.means == old.means
+    second = _model([[3.0, 3.0]], {0: "saver"}).save(spark, store)
+    assert load_saved(spark, store).scaled_centers == [[3.0, 3.0]]
+    assert load_saved(spark, store, first).personas == old.personas and second != first
+    _model([[3.0, 3.0]], {}).save(spark, store)
+    with pytest.raises(ModelRejected, match="persona_count_mismatch"):
+        load_saved(spark, store)
 
 
 def test_saved_model_reasons(spark, small_dir):
