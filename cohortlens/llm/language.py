@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,7 +22,6 @@ LEVEL = 6
 UNKNOWN = "und"
 #: Digits and punctuation say nothing about a language and become spaces.
 _PLAIN = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
@@ -56,7 +54,7 @@ class Compressors:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """The language whose dictionary gives the fewest bytes, and the share it saves against the second."""
-        if not text or not self.langs or not _LETTER.search(text):
+        if not text or not self.langs or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         data = b" ".join(text.lower().encode("utf-8", "replace").translate(_PLAIN).split())
         parts = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
