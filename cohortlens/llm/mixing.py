@@ -8,6 +8,7 @@ pass, and whole passes and blocks are dealt until the source's share of the toke
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,34 +23,48 @@ STEPS = 50
 
 
 def mixture(tokens: dict[str, int], budget: int | None = None, max_repeats: float = 4.0, entropy: float | None = None) -> tuple[dict[str, float], int]:
-    """Weights ``share ** a``, normalised, with the smallest exponent ``a`` in 0 to 1 that is allowed; and the budget.
+    """Weights ``share ** a``, normalised, with the smallest exponent ``a`` that is allowed; and the budget.
 
-    Smaller exponents favour small sources. Allowed is what repeats no source more than ``max_repeats``
-    times within the budget and, if ``entropy`` (in nats) is given, has at most that entropy. Without a
-    budget, it is the least that uses every source once in full, so that mixing loses no document.
+    Smaller exponents favour small sources, an exponent above 1 favours large ones. Allowed is what repeats no
+    source more than ``max_repeats`` times within the budget and, if ``entropy`` (in nats) is given, has at most
+    that entropy. Without a budget, it is the least that uses every source once in full, so that mixing loses no
+    document. :class:`ValueError` if no exponent meets both limits.
     """
     tokens = {s: n for s, n in tokens.items() if n}
     total = sum(tokens.values())
 
     def weights(a: float) -> dict[str, float]:
-        raised = {s: (n / total) ** a for s, n in tokens.items()}
+        raised = {s: (n / max(tokens.values())) ** a for s, n in tokens.items()}
         return {s: w / sum(raised.values()) for s, w in raised.items()}
 
     def needed(w: dict[str, float]) -> float:
-        return budget if budget is not None else max((n / w[s] for s, n in tokens.items()), default=0)
-
-    def allowed(w: dict[str, float]) -> bool:
-        repeats = max((needed(w) * w[s] / n for s, n in tokens.items()), default=0)
-        spread = -sum(x * math.log(x) for x in w.values() if x)
-        return repeats <= max_repeats and (entropy is None or spread <= entropy)
-
-    low, high = 0.0, 1.0
-    if allowed(weights(low)):
-        high = low
-    for _ in range(STEPS):
-        middle = (low + high) / 2
-        low, high = (low, middle) if allowed(weights(middle)) else (middle, high)
-    return weights(high), round(needed(weights(high)))
+        return budget if budget is not None else max((n / w[s] if w[s] else math.inf for s, n in tokens.items()), default=0)
+
+    def repeats(a: float) -> bool:
+        w = weights(a)
+        return max((needed(w) * w[s] / n for s, n in tokens.items()), default=0) <= max_repeats * (1 + 1e-9)
+
+    def concentrated(a: float) -> bool:
+        return entropy is None or -sum(x * math.log(x) for x in weights(a).values() if x) <= entropy
+
+    def least(allowed: Callable[[float], bool], high: float) -> float:
+        low = 0.0
+        if allowed(low):
+            return low
+        for _ in range(STEPS):
+            middle = (low + high) / 2
+            low, high = (low, middle) if allowed(middle) else (middle, high)
+        return high
+
+    # up to 1, a larger exponent means fewer repeats; entropy falls all the way
+    widest = next((2.0**i for i in range(STEPS) if concentrated(2.0**i)), None)
+    if not repeats(1.0):
+        raise ValueError(f"{budget} tokens from sources of {total} repeat some source more than {max_repeats} times")
+    exponent = None if widest is None else max(least(repeats, 1.0), least(concentrated, widest))
+    if exponent is None or not repeats(exponent):
+        raise ValueError(f"no mixture has an entropy of at most {entropy} and repeats no source more than {max_repeats} times")
+    found = weights(exponent)
+    return found, round(needed(found))
 
 
 def mix_sources(documents: DataFrame, budget: int | None = None, max_repeats: float = 4.0, entropy: float | None = None, seed: int = 0) -> DataFrame:

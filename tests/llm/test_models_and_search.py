@@ -35,7 +35,7 @@ def test_language_of_held_out_documents(spark, small_dir):
     known = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
     right = found.where("held_out").join(known, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right >= 0.9
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "5 ½ 10²")], "doc_id long, text string")
     assert {r.lang_pred for r in language.identify_language(odd, {"en": b"the and of", "de": b"der und von"}).collect()} == {"und"}
 
 
@@ -47,6 +47,16 @@ def test_good_documents_are_drawn(spark, data_root):
     assert share[1, 0] > 0.95 and share[0, 0] < 0.1 and share[1, 1] < 0.25
 
 
+def test_mixture_limits_that_only_a_large_exponent_or_none_meets():
+    sources = {"a": 9_000, "b": 900, "c": 100}
+    weights, _ = mixing.mixture(sources, budget=5_000, entropy=0.2)
+    assert -sum(w * np.log(w) for w in weights.values()) == pytest.approx(0.2)
+    with pytest.raises(ValueError, match="repeat"):
+        mixing.mixture(sources, budget=1_000_000, max_repeats=3)
+    with pytest.raises(ValueError, match="entropy"):
+        mixing.mixture({"a": 10, "b": 10}, entropy=0.1)
+
+
 @pytest.mark.parametrize("entropy", [None, 0.5])
 def test_mixture_weights(entropy):
     weights, budget = mixing.mixture({"a": 9_000, "b": 900, "c": 100, "none": 0}, max_repeats=3, entropy=entropy)
