@@ -73,25 +73,26 @@ def _spans(text: Column, hits: Column, rank: int, kind: Kind) -> Column:
         first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
         near = F.lower(F.substring(text, first + 1, s["end"] - first + CONTEXT_CHARS))
         score = F.when(near.rlike(kind.context), kind.score + CONTEXT_BONUS).otherwise(kind.score)
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), s["value"].alias("value"), score.alias("score"))
+        return F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind.name).alias("kind"), s["value"].alias("value"), score.alias("score"))
 
     pairs = F.arrays_zip(F.slice(F.split(text, kind.pattern, -1), 1, F.size(hits)).alias("gap"), hits.alias("hit"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
     placed = F.aggregate(pairs, start, place, lambda done: done["found"])
     rated = F.transform(F.filter(placed, lambda s: _confirmed(kind.name, s["value"])), rate)
-    none = F.array().cast("array<struct<start:int,end:int,rank:int,kind:string,value:string,score:double>>")
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>")
     return F.when(F.size(hits) > 0, rated).otherwise(none)
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``personal``: an array of ``(start, end, rank, kind, value, score)``, by start and then kind.
+    """Add ``personal``: an array of ``(start, rank, end, kind, value, score)``, by start and then kind.
 
     Per kind, matches are the leftmost that don't overlap; spans of different kinds may. A match that
     fails its check is dropped. A null or empty text has no spans. Repeated rows and texts of any
-    length are treated alike, and all other columns stay as they are.
+    length are treated alike, and all other columns stay as they are, but for one named ``personal``.
     """
-    value = F.col(text)
-    found = documents
+    # the documents' own columns are packed, so that no name can clash
+    own, value = [c for c in documents.columns if c != "personal"], F.col("text")
+    found = documents.select(F.col(text).alias("text"), F.struct(*own).alias("row"))
     for k in KINDS:
         hits = F.regexp_extract_all(value, F.lit(k.pattern), F.lit(0))
         if k.rare:
@@ -99,7 +100,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
         found = found.withColumn(f"_{k.name}", F.coalesce(hits, F.array().cast("array<string>")))
     spans = [_spans(value, F.col(f"_{k.name}"), rank, k) for rank, k in enumerate(KINDS)]
     found = found.withColumn("personal", F.array_sort(F.concat(*spans)))
-    return found.drop(*[f"_{k.name}" for k in KINDS])
+    return found.select(*[F.col("row")[c].alias(c) for c in own], "personal")
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
@@ -119,12 +120,12 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     def join(done: Column) -> Column:
         return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
 
-    found = find_personal_data(documents)
+    found = find_personal_data(documents.select("text", F.struct("*").alias("row")))
     masked = F.when(F.size("personal") > 0, F.aggregate("personal", start, step, join)).otherwise(text)
-    found = found.withColumn("text", masked)
+    new = {"text": masked}
     if "n_chars" in documents.columns:
-        found = found.withColumn("n_chars", F.when(F.size("personal") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return found.select(*documents.columns)
+        new["n_chars"] = F.when(F.size("personal") > 0, F.length(masked).cast("long")).otherwise(F.col("row.n_chars"))
+    return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
 
 
 def _same(name: str):

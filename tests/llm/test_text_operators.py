@@ -202,3 +202,31 @@ def test_main_text_drops_what_a_site_repeats(spark):
     found = {r.page_id: r for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found[3].text == "Story 3 & more\nnext line"
     assert found[98].text == "a b" and found[99].text == "" and found[99].n_chars == 0
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    """Counts and places of the base kinds, on made-up texts, against Python's own regular expressions."""
+    rng = random.Random(7)
+    bits = ["a.b+c@mail.com", "x@y", "1.2.3.4", "1.2.3.4@mail.com", "999.1.1.1", "4111 1111 1111 1111", "4111111111111111@pay.com", "4111-1111-1111-1112", "+1 (234) 567-8901", "+12345678901@x.com", "+123", " ", "  ", "é🙂", "-", ".", "7", "@", "+"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(300)] + [None]
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) < 256 for p in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", _luhn),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 10 <= sum(c.isdigit() for c in t) <= 15),
+    }
+    want = []
+    for i, text in enumerate(texts):
+        spans = [(m.start(), rank, kind, m.end()) for rank, (kind, (pattern, right)) in enumerate(kinds.items()) for m in re.finditer(pattern, text or "") if right(m[0])]
+        want.append((i, [(kind, start, end) for start, _, kind, end in sorted(spans)]))
+    frame = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts)], "doc_id long, text string, _email string")
+    found = personal_data.find_personal_data(frame).orderBy("doc_id").collect()
+    assert [(r.doc_id, [(s.kind, s.start, s.end) for s in r.personal if s.kind in kinds]) for r in found] == want
+    assert {r._email for r in found} == {"mine"}
+    named = frame.withColumnRenamed("_email", "personal")
+    assert {r.personal for r in personal_data.mask_personal_data(named).collect()} == {"mine"}
+
+
+def _luhn(text):
+    digits = [int(c) for c in text if c.isdigit()][::-1]
+    return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
