@@ -7,9 +7,10 @@ single narrow projection that stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.quantiles import collect_percentiles
@@ -18,7 +19,6 @@ NUMERIC_FEATURES = ["age", "annual_income_k", "spending_score"]
 CLUSTER_FEATURES = ["annual_income_k", "spending_score"]
 CATEGORY_COLUMN = "genre"
 ID_COLUMN = "shopper_id"
-MAX_VOCABULARY = 10000
 
 
 class NotFittedError(RuntimeError):
@@ -134,20 +134,26 @@ def inverse_scale(df: DataFrame, stats: ScalerStats, z_cols: list[str] | None =
     )
 
 
-def fit_vocabulary(df: DataFrame, column: str = CATEGORY_COLUMN, limit: int = MAX_VOCABULARY) -> list[str]:
+def fit_vocabulary(df: DataFrame, column: str = CATEGORY_COLUMN) -> list[str]:
     """Sorted distinct non-null values (code-point order)."""
-    vocab_df = df.where(F.col(column).isNotNull()).select(column).distinct()
-    rows = vocab_df.orderBy(column).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} categories in {column}; refusing to one-hot encode")
-    return [r[column] for r in rows]
+    return [r[column] for r in df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column).collect()]
 
 
-def one_hot_expr(col, vocabulary: list[str]):
-    """0/1 slot per vocabulary word; an unseen value gives all zeros."""
+def text_array(values: list[str]) -> Column:
+    """Texts as one literal array, however many there are."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+
+
+def one_hot_expr(col: Column, vocabulary: list[str]) -> Column:
+    """0/1 slot per vocabulary word; an unseen value gives all zeros.
+
+    The value's place is looked up once and the slots follow from it, so the plan doesn't grow with the vocabulary.
+    """
     if not vocabulary:
         return F.array().cast("array<double>")
-    return F.array(*[F.when(col == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vocabulary])
+    place = F.coalesce(F.array_position(text_array(vocabulary), col), F.lit(0)).cast("int")
+    zeros = F.array_repeat(F.lit(0.0), len(vocabulary) - 1)
+    return F.when(place == 0, F.array_repeat(F.lit(0.0), len(vocabulary))).otherwise(F.array_insert(zeros, F.greatest(place, F.lit(1)), F.lit(1.0)))
 
 
 @dataclass
@@ -198,7 +204,7 @@ class FittedPreprocessor:
         return df.select(
             id_col,
             self.features_expr().alias("features"),
-            F.array(*[F.lit(n) for n in self.feature_names]).alias("feature_names"),
+            text_array(self.feature_names).alias("feature_names"),
         )
 
 

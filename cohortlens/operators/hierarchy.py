@@ -29,6 +29,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.kmeans import validate_fit_input
+
 LINKAGES = ["ward", "complete", "average", "single"]
 MAX_EXACT_WARD = 100000
 MAX_EXACT_MATRIX = 6000
@@ -249,6 +251,7 @@ def _merge_in_task(summary: DataFrame, k: int, linkage: str) -> DataFrame:
 def agglomerative(points: DataFrame, k: int = 5, linkage: str = "ward", max_exact: int | None = None) -> DataFrame:
     """Exact bottom-up clustering: ``shopper_id, cluster``."""
     _check(linkage, k)
+    validate_fit_input(points)
     limit = max_exact or (MAX_EXACT_SINGLE if linkage == "single" else MAX_EXACT_WARD if linkage == "ward" else MAX_EXACT_MATRIX)
     vec = (
         points.groupBy("features")
@@ -260,8 +263,7 @@ def agglomerative(points: DataFrame, k: int = 5, linkage: str = "ward", max_exac
         raise HierarchyError(
             f"{m} distinct vectors exceed the exact {linkage} limit of {limit}; use agglomerative_micro"
         )
-    n = points.count()
-    _check(linkage, k, n)
+    _check(linkage, k, int(vec.agg(F.sum("w")).first()[0]))
     summary = vec.select(F.col("features").alias("key"), "features", "w", "min_id")
     lab = _merge_in_task(summary, k, linkage).withColumnRenamed("key", "features")
     return points.select("shopper_id", "features").join(lab, "features").select("shopper_id", "cluster")
@@ -273,7 +275,7 @@ def micro_cells(points: DataFrame, max_cells: int = MICRO_CLUSTERS) -> tuple[Dat
     The side starts from the data's extent and doubles until the count fits.
     Returns (cells with count, centroid and min id; side).
     """
-    d = int(points.select(F.max(F.size("features"))).first()[0])
+    d = validate_fit_input(points)
     ext = points.agg(*[(F.max(F.col("features")[i]) - F.min(F.col("features")[i])).alias(f"e{i}") for i in range(d)]).first()
     span = max(float(ext[f"e{i}"] or 0.0) for i in range(d)) or 1.0
     side = span / (max_cells ** (1.0 / d)) / 8.0

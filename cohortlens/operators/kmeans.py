@@ -155,7 +155,7 @@ def _lloyd_round_scan(wp: DataFrame, fits: list[dict], d: int) -> dict[int, list
         for pdf in it:
             if pdf.empty:
                 continue
-            X = _stack(pdf["features"])
+            X = stack_vectors(pdf["features"])
             w = pdf["w"].to_numpy(dtype=np.float64)
             for fid, C, P in bc.value:
                 lab = nearest(X, C)
@@ -220,8 +220,9 @@ def _uniform(h: np.ndarray, salt: int) -> np.ndarray:
     return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
-def _stack(col) -> np.ndarray:
-    return np.asarray([np.asarray(v, dtype=np.float64) for v in col], dtype=np.float64)
+def stack_vectors(col: pd.Series) -> np.ndarray:
+    """Vectors of one length as rows of a matrix."""
+    return np.concatenate(col.to_numpy()).astype(np.float64, copy=False).reshape(len(col), -1)
 
 
 def _sqdist(X: np.ndarray, C: np.ndarray) -> np.ndarray:
@@ -243,7 +244,7 @@ def _race_scan(wp: DataFrame, fits: list[dict], step: int, d: int) -> dict[int,
         for pdf in it:
             if pdf.empty:
                 continue
-            X = _stack(pdf["features"])
+            X = stack_vectors(pdf["features"])
             w = pdf["w"].to_numpy(dtype=np.float64)
             h = _point_hash(X)
             for fid, seed, C in bc.value:
@@ -283,7 +284,7 @@ def _lloyd_scan(wp: DataFrame, fits: list[dict], d: int):
         for pdf in it:
             if pdf.empty:
                 continue
-            X = _stack(pdf["features"])
+            X = stack_vectors(pdf["features"])
             w = pdf["w"].to_numpy(dtype=np.float64)
             for fid, C in bc.value:
                 D = _sqdist(X, C)
@@ -329,7 +330,7 @@ def kmeans_restarts(
     sklearn's rule: total squared centre shift at most ``tol`` times the mean
     per-dimension variance of the data.
     """
-    d = int(points.select(F.max(F.size("features"))).first()[0])
+    d = validate_fit_input(points)
     wp = weighted_points(points, d).persist(StorageLevel.MEMORY_AND_DISK)
     stats = wp.agg(
         F.sum("w").alias("n"),
@@ -409,28 +410,29 @@ def assign(points: DataFrame, centres: list[list[float]], d: int | None = None)
     return points.select("shopper_id", nearest_centre_expr(_xs(d), centres).getField("cluster").alias("cluster"))
 
 
-def check_feature_matrix(points: DataFrame, k: int | None = None) -> dict:
-    """Rectangular, at least two rows, nothing missing, and 2 <= k < rows.
-
-    One aggregate; returns the figures and raises on the first violated rule.
-    """
+def check_feature_matrix(points: DataFrame) -> dict:
+    """Rows, shortest and longest vector, and rows with missing values, in one aggregate."""
     r = points.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(F.size("features")).alias("min_dims"),
         F.max(F.size("features")).alias("max_dims"),
         F.count_if(F.exists("features", lambda v: v.isNull() | F.isnan(v))).alias("rows_missing"),
     ).first()
-    out = {k_: r[k_] for k_ in ("n_rows", "min_dims", "max_dims", "rows_missing")}
-    return out
+    return r.asDict()
 
 
-def validate_fit_input(points: DataFrame, k: int) -> None:
+def validate_fit_input(points: DataFrame, k: int | None = None, least_rows: int = 2) -> int:
+    """The length of the feature vectors; :class:`ClusteringInputError` with the first condition that is violated.
+
+    Every fit starts with this scan, which it needs for the length anyway.
+    """
     s = check_feature_matrix(points)
-    if s["n_rows"] < 2:
+    if s["n_rows"] < least_rows:
         raise ClusteringInputError("need at least two rows to cluster")
     if s["min_dims"] != s["max_dims"] or (s["min_dims"] or 0) < 1:
         raise ClusteringInputError("feature vectors must all have the same, non-zero length")
     if s["rows_missing"]:
         raise ClusteringInputError(f"{s['rows_missing']} feature vectors hold missing values")
-    if not (isinstance(k, int) and 2 <= k < s["n_rows"]):
+    if k is not None and not (isinstance(k, int) and 2 <= k < s["n_rows"]):
         raise ClusteringInputError(f"k must satisfy 2 <= k < {s['n_rows']}, got {k}")
+    return s["min_dims"]

@@ -30,6 +30,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.kmeans import stack_vectors
+
 METRICS = ["silhouette", "calinski_harabasz", "davies_bouldin", "inertia"]
 HIGHER_IS_BETTER = {"silhouette": True, "calinski_harabasz": True, "davies_bouldin": False, "inertia": False}
 BLOCK_SIZE = 8192
@@ -174,10 +176,6 @@ def _weighted_points(points: DataFrame, labellings: DataFrame, slots: pd.DataFra
     return with_id.select("vid", "features", "W")
 
 
-def _stack(col) -> np.ndarray:
-    return np.asarray([np.asarray(v, dtype=np.float64) for v in col], dtype=np.float64)
-
-
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     sq = np.zeros((a.shape[0], b.shape[0]))
     for j in range(a.shape[1]):
@@ -214,7 +212,7 @@ def distance_sums(points: DataFrame, labellings: DataFrame, block_size: int = BL
     def block_pair(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if lpdf.empty or rpdf.empty:
             return pd.DataFrame({"vid": pd.Series([], dtype="int64"), "S": []})
-        S = _distance_sums(_stack(lpdf["lf"]), _stack(rpdf["rf"]), _stack(rpdf["rw"]))
+        S = _distance_sums(stack_vectors(lpdf["lf"]), stack_vectors(rpdf["rf"]), stack_vectors(rpdf["rw"]))
         return pd.DataFrame({"vid": lpdf["lv"].values, "S": list(S)})
 
     partial = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(block_pair, "vid long, S array<double>")
@@ -290,7 +288,7 @@ def _silhouette_from_sums(spark, rows: DataFrame, slots: pd.DataFrame, s_col: st
         for pdf in it:
             if pdf.empty:
                 continue
-            got = point_silhouettes(_stack(pdf[s_col]), _stack(pdf[w_col]), groups)
+            got = point_silhouettes(stack_vectors(pdf[s_col]), stack_vectors(pdf[w_col]), groups)
             for cfg, (ws, w) in got.items():
                 a = acc.setdefault(cfg, [0.0, 0.0])
                 a[0] += ws
@@ -356,7 +354,7 @@ def silhouette_sampled(
             if pdf.empty:
                 continue
             seen = True
-            acc += _distance_sums(Av, _stack(pdf["features"]), _stack(pdf["W"]))
+            acc += _distance_sums(Av, stack_vectors(pdf["features"]), stack_vectors(pdf["W"]))
         if seen:
             yield pd.DataFrame({"idx": np.arange(Av.shape[0], dtype=np.int64), "S": list(acc)})
 

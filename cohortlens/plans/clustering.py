@@ -20,7 +20,7 @@ from cohortlens.operators import metrics as M
 from cohortlens.operators.dbscan import dbscan as dbscan_op
 from cohortlens.operators.features import NUMERIC_FEATURES, fit_mode, fit_scaler, impute_mode, standardize
 from cohortlens.operators.gmm import fit_gmm, gmm_labels
-from cohortlens.operators.kmeans import ClusteringInputError, assign, canonical_order, kmeans_best_of, kmeans_restarts, validate_fit_input
+from cohortlens.operators.kmeans import ClusteringInputError, assign, canonical_order, kmeans_best_of, kmeans_restarts
 from cohortlens.operators.single_linkage import single_linkage as single_linkage_op
 from cohortlens.plans.base import customer_base
 from cohortlens.session import require_checkpoint_dir
@@ -42,7 +42,6 @@ def kmeans(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42, n_ini
     """K-Means with k-means++ starts, best of ``n_init`` by inertia: label, centre and inertia per shopper."""
     base = customer_base(spark, base_dir)
     pts = base.vectors()
-    validate_fit_input(pts, k)
     fit = kmeans_best_of(pts, k, seed, n_init)
     labels = assign(pts, fit.centres)
     return labels.join(F.broadcast(_centres_df(spark, fit.centres)), "cluster").select(
@@ -144,7 +143,6 @@ def dbscan_full_profile(spark: SparkSession, base_dir: str, eps: float = 0.5, mi
 def _gmm_fit(spark, base_dir, k, covariance_type, seed):
     base = customer_base(spark, base_dir)
     pts = base.vectors()
-    validate_fit_input(pts, k)
     return pts, fit_gmm(pts, k, covariance_type, seed)
 
 

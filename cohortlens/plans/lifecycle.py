@@ -17,13 +17,14 @@ from cohortlens.operators import personas as P
 from cohortlens.operators import profiles as PR
 from cohortlens.operators import validation as V
 from cohortlens.operators.exports import summary_rows, write_csv_folder, write_text_document
-from cohortlens.operators.kmeans import ClusteringInputError
+from cohortlens.operators.kmeans import ClusteringInputError, assign, kmeans_best_of
 from cohortlens.operators.quantiles import percentiles_long
 from cohortlens.operators.runs import Run
 from cohortlens.operators.scoring import SegmentModel, load_saved
 from cohortlens.operators.sweep import NoScoreError
 from cohortlens.plans import segmentation as SEG
 from cohortlens.plans.base import CustomerBase, build_base, customer_base
+from cohortlens.plans.clustering import cluster_stability
 from cohortlens.session import output_path_for
 from cohortlens.sources.csv_drops import lay_out_files, scan_files
 from cohortlens.sources.tables import SHOPPER_COLUMNS, nan_as_null, read_table
@@ -75,6 +76,37 @@ def segment_customer_files(spark: SparkSession, base_dir: str, out_dir: str | No
     return found
 
 
+def segment_customers(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 5, seed: int = 42, n_init: int = 10) -> DataFrame:
+    """The whole analysis with K-Means (k-means++ starts, best of ``n_init``); returns the labelled shoppers.
+
+    Validates and cleans the table, standardizes income and spending, fits, and names segments by persona with
+    the customers' quartiles. The run holds the labelled shoppers, profiles of personas and clusters, quality
+    metrics, the stability of the fit over other seeds, segment comparison, feature separation, findings,
+    narratives and the catalogue's recommendations.
+    """
+    base = customer_base(spark, base_dir)
+    V.raise_first_failure(V.validate_table(base.raw))
+    points, catalog = base.vectors(), read_table(spark, base_dir, "persona_catalog")
+    fit = kmeans_best_of(points, k, seed, n_init)
+    labels = assign(points, fit.centres).persist(StorageLevel.MEMORY_AND_DISK)
+    model = SEG.model_of_fit(base, fit, labels)
+    personas = spark.createDataFrame([(i, *model.centers_orig[i], p) for i, p in sorted(model.personas.items())], "cluster int, income double, spending double, persona string")
+    run = Run(spark, out_dir or output_path_for(spark, "segmentation", base_dir))
+    labelled = run.write("labelled_shoppers", labels.join(personas.select("cluster", "persona"), "cluster", "left").select("shopper_id", "cluster", "persona"))
+    summary = run.write("persona_profiles", P.persona_profiles(base.cleaned, labels, personas))
+    profiles = run.write("cluster_profiles", PR.cluster_profiles(base.cleaned, labels))
+    run.write("metrics", SEG.score_candidates(base, labels.select(F.lit("kmeans").alias("config_id"), "shopper_id", "cluster"), {"kmeans": "kmeans"}, ["kmeans"]))
+    run.write("stability", cluster_stability(spark, base_dir, k))
+    run.write("segment_vs_overall", PR.segment_vs_overall(base.cleaned, labels))
+    run.write("feature_separation", PR.feature_separation(base.cleaned, labels))
+    run.write("insights", I.analytical_insights(profiles, personas, PR.pearson(base.cleaned, "annual_income_k", "spending_score")))
+    run.write("narratives", I.cluster_narratives(profiles, personas, catalog))
+    run.write("recommendations", P.persona_recommendations(summary, catalog))
+    run.publish()
+    labels.unpersist()
+    return labelled
+
+
 def publish_segmentation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the default segmentation in one run; one row per segment, with its narrative and headline flags.
 

@@ -84,7 +84,7 @@ def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     filled = F.coalesce(F.col("genre"), F.lit(mode))
     return signups.select(
         "request_id",
-        F.array(*[F.lit(v) for v in vocab]).cast("array<string>").alias("vocabulary"),
+        FE.text_array(vocab).alias("vocabulary"),
         FE.one_hot_expr(filled, vocab).alias("encoding"),
     )
 

@@ -20,7 +20,7 @@ from cohortlens.operators import personas as P
 from cohortlens.operators import profiles as PR
 from cohortlens.operators import selection as S
 from cohortlens.operators import validation as V
-from cohortlens.operators.kmeans import ClusteringInputError, KMeansFit, assign, check_feature_matrix, lloyd_fixed_start, lloyd_fixed_start_many
+from cohortlens.operators.kmeans import ClusteringInputError, KMeansFit, assign, lloyd_fixed_start, lloyd_fixed_start_many, validate_fit_input
 from cohortlens.operators.runs import add_row
 from cohortlens.operators.scoring import ModelRejected, SegmentModel, load_saved, validate_models
 from cohortlens.operators.sweep import mark_best
@@ -180,9 +180,7 @@ def _centre_personas(base: CustomerBase, centres_orig: list[tuple[int, float, fl
 
 def _validate_and_check(base: CustomerBase, k: int) -> None:
     V.raise_first_failure(V.validate_table(base.raw))
-    s = check_feature_matrix(base.vectors())
-    if not (s["n_rows"] >= 2 and s["min_dims"] == s["max_dims"] and s["rows_missing"] == 0 and 2 <= k < s["n_rows"]):
-        raise ClusteringInputError(f"feature checks failed: {s}, k={k}")
+    validate_fit_input(base.vectors(), k)
 
 
 def model_of_fit(base: CustomerBase, fit: KMeansFit, labels: DataFrame, all_centres: bool = False) -> SegmentModel:
@@ -380,41 +378,3 @@ def segment_summary_fixed_start(spark: SparkSession, base_dir: str) -> DataFrame
     base = customer_base(spark, base_dir)
     _, labels, personas = fit_default_model(base, 5)
     return P.persona_profiles(base.cleaned, labels, personas)
-
-
-def segment_customers(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 5, seed: int = 42,
-                      n_init: int = 10) -> DataFrame:
-    """The whole analysis with K-Means (k-means++ starts, best of ``n_init``).
-
-    Validates and cleans the table, standardizes income and spending, fits,
-    names segments by persona with the customers' quartiles, and writes the
-    labelled shoppers, persona profiles, cluster profiles, quality metrics,
-    segment comparison, feature separation and findings under ``out_dir``.
-    Returns the labelled shoppers.
-    """
-    from cohortlens.operators import insights as I
-    from cohortlens.operators.kmeans import kmeans_best_of
-
-    base = customer_base(spark, base_dir)
-    _validate_and_check(base, k)
-    pts = base.vectors()
-    fit = kmeans_best_of(pts, k, seed, n_init)
-    labels = assign(pts, fit.centres).persist(StorageLevel.MEMORY_AND_DISK)
-    st = base.stats
-    orig = [(i, c[0] * st.sds[0] + st.means[0], c[1] * st.sds[1] + st.means[1]) for i, c in enumerate(fit.centres)]
-    members = {r["cluster"] for r in labels.groupBy("cluster").count().collect()}
-    centres = spark.createDataFrame([o for o in orig if o[0] in members], "cluster int, income double, spending double")
-    personas = P.assign_personas(centres, PR.quartile_breakpoints(base.cleaned)).persist(StorageLevel.MEMORY_AND_DISK)
-    out_dir = out_dir or output_path_for(spark, "segmentation", base_dir)
-    labelled = labels.join(personas.select("cluster", "persona"), "cluster", "left").select("shopper_id", "cluster", "persona")
-    labelled.write.mode("overwrite").parquet(f"{out_dir}/labelled_shoppers")
-    P.persona_profiles(base.cleaned, labels, personas).write.mode("overwrite").parquet(f"{out_dir}/persona_profiles")
-    prof = PR.cluster_profiles(base.cleaned, labels).persist(StorageLevel.MEMORY_AND_DISK)
-    prof.write.mode("overwrite").parquet(f"{out_dir}/cluster_profiles")
-    labs = labels.select(F.lit("kmeans").alias("config_id"), "shopper_id", "cluster")
-    score_candidates(base, labs, {"kmeans": "kmeans"}, ["kmeans"]).write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    PR.segment_vs_overall(base.cleaned, labels).write.mode("overwrite").parquet(f"{out_dir}/segment_vs_overall")
-    PR.feature_separation(base.cleaned, labels).write.mode("overwrite").parquet(f"{out_dir}/feature_separation")
-    r = PR.pearson(base.cleaned, "annual_income_k", "spending_score")
-    I.analytical_insights(prof, centres, r).write.mode("overwrite").parquet(f"{out_dir}/insights")
-    return spark.read.parquet(f"{out_dir}/labelled_shoppers")

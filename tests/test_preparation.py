@@ -184,3 +184,11 @@ def test_inverse_transform_refusals(spark):
     mixed.fit(df)
     with pytest.raises(ValueError, match="categorical"):
         mixed.inverse_transform_centres([[0.0, 0.0, 0.0, 1.0, 0.0]])
+
+
+def test_one_hot_of_fifty_thousand_values(spark):
+    words = sorted(f'kind "{i}" é' for i in range(50_000))
+    rows = spark.createDataFrame([(words[0],), (words[-1],), ("unseen",), (None,)], "g string")
+    found = [r[0] for r in rows.select(FE.one_hot_expr(F.col("g"), words)).collect()]
+    assert [len(v) for v in found] == [50_000] * 4 and [sum(v) for v in found] == [1, 1, 0, 0]
+    assert found[0][0] == found[1][-1] == 1

@@ -1,9 +1,10 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans.segmentation import score_signups
-from cohortlens.streaming.signups import read_scored, start_scoring
+from cohortlens.streaming.signups import daily_persona_mix_stream, read_persona_mix, read_scored, start_persona_mix, start_scoring
 
 
 def _folder_with_split_signups(spark, src, dst):
@@ -55,3 +56,21 @@ def test_older_drop_second_repeats_and_another_model(spark, small_dir, tmp_path)
             start_scoring(spark, base, model_id, out_dir=out)[0].awaitTermination()
         want = score_signups(spark, small_dir, model_id, out_dir=str(tmp_path / f"batch-{model_id}"))
         assert sorted(tuple(r) for r in read_scored(spark, out).collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_persona_mix_is_current_after_each_stop(spark, small_dir, tmp_path):
+    """However the stream is cut into batches, the last table is that of a single run."""
+    base = str(tmp_path / "tables")
+    parts = _folder_with_split_signups(spark, small_dir, base)
+    spark.read.parquet(os.path.join(small_dir, "shoppers.parquet")).write.parquet(os.path.join(base, "shoppers.parquet"))
+    out, counted = str(tmp_path / "out"), []
+    for i in (2, 0, 1):
+        _drop(parts, base, i)
+        start_persona_mix(spark, base, out_dir=out)[0].awaitTermination()
+        counted.append(read_persona_mix(spark, out).agg(F.sum("signups")).first()[0])
+    assert counted == sorted(set(counted))
+    rows = sorted((str(r.day), str(r.persona), r.signups, r.share, r.mean_distance, r.base_share) for r in read_persona_mix(spark, out).collect())
+    once = sorted((str(r.day), str(r.persona), r.signups, r.share, r.mean_distance, r.base_share) for r in daily_persona_mix_stream(spark, small_dir, out_dir=str(tmp_path / "once")).collect())
+    assert [r[:3] for r in rows] == [r[:3] for r in once]
+    assert [v for r in rows for v in r[3:]] == pytest.approx([v for r in once for v in r[3:]])
+    assert len(os.listdir(os.path.join(out, "finished"))) < 20
