@@ -3,8 +3,8 @@
 A page is read as a tree of containers. Containers that say what they are (navigation, adverts, forms,
 comments and so on) are left out. The pages of a host are merged into one style tree, in which each
 container has an importance: how much its content and its layout differ between pages. What looks and
-reads the same everywhere is part of the site, not of a page, and is removed from each page. Text that a
-page itself marks as its article is never judged by other pages, so copied articles stay whole.
+reads the same everywhere is part of the site, not of a page, and is removed from each page. Containers inside
+a page's article are judged, too, but copies of an article count once, so copied articles stay whole.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ from cohortlens.sources.tables import read_table
 
 #: Different pages that a host needs before its style tree counts, and the least importance that stays.
 LEAST_PAGES, LEAST_IMPORTANCE = 10, 0.3
+#: Quotes count only after an equals sign; a stray one is part of the tag.
+_ATTRIBUTES = r"""(?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')|[="'])*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|select|svg|title|iframe|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"|<(script|style|noscript|template|textarea|select|svg|title|iframe|object)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>",
     re.S | re.I,
 )
 _MARK = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -42,6 +44,8 @@ _NOISE_WORDS = re.compile(
     r"|comments?|disqus|replies|respond|reviews|login|signup|search|widget|toolbar|pagination|pager|skip|complementary|contentinfo|navigation)(?:$|[\s_-])",
     re.I,
 )
+#: An article's own header holds its title.
+_HEADER_WORDS = re.compile(r"(?:^|(?<=[\s_-]))(?:header|masthead)(?=$|[\s_-])", re.I)
 _COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies)|review|teaser|related|promo|ads?)(?:$|[\s_-])", re.I)
 
 
@@ -100,7 +104,8 @@ def read_page(html: str | None) -> list[tuple[str, str, bool]]:
             noise |= hidden or bool(_COMMENT_WORDS.search(names))
             article = True
         elif tag not in ("html", "body"):
-            noise |= hidden or tag in _NOISE or (tag == "header" and not article) or bool(names and _NOISE_WORDS.search(names))
+            said = _HEADER_WORDS.sub("", names) if article else names
+            noise |= hidden or tag in _NOISE or (tag == "header" and not article) or bool(said and _NOISE_WORDS.search(said))
         stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", noise, article))
     if at < len(html) and not stack[-1][2]:
         text.append(html[at:])
@@ -124,12 +129,12 @@ def _importance(pages: DataFrame) -> DataFrame:
             rows = []
             for url, html in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
                 blocks = read_page(html)
-                page = _number("\n".join(b[0] for b in blocks))
-                by_path: dict[str, list[str]] = {}
+                # copies of an article on several pages count once for what is inside it
+                page = {inside: _number("\n".join(b[0] for b in blocks if b[2] or not inside)) for inside in (False, True)}
+                by_path: dict[tuple[str, bool], list[str]] = {}
                 for words, path, article in blocks:
-                    if not article:
-                        by_path.setdefault(path, []).append(words)
-                rows += [(_host(url), _number(p), _number("\n".join(x)), len(x), page) for p, x in by_path.items()]
+                    by_path.setdefault((path, article), []).append(words)
+                rows += [(_host(url), _number(p), _number("\n".join(x)), len(x), page[inside]) for (p, inside), x in by_path.items()]
             kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
             columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["host", "path", "content", "layout", "page"])
@@ -140,7 +145,7 @@ def _importance(pages: DataFrame) -> DataFrame:
         """By host and path: entropy of the values over the pages, as a share of the largest possible."""
         counts = nodes.groupBy("host", "path", of).agg(F.count("*").alias("n"))
         spread = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-        return counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), (spread / F.log(F.sum("n"))).alias(f"{of}_entropy"))
+        return counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.try_divide(spread, F.log(F.sum("n"))).alias(f"{of}_entropy"))
 
     both = entropy("content").join(entropy("layout").drop("pages"), ["host", "path"])
     low = both.where((F.col("pages") >= LEAST_PAGES) & (F.greatest("content_entropy", "layout_entropy") < LEAST_IMPORTANCE))
@@ -161,7 +166,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for html in batch.column("html").to_pylist():
                 blocks = read_page(html)
                 inside = any(article for _, _, article in blocks)
-                found.append([{"text": words, "path": None if article else _number(path)} for words, path, article in blocks if article or not inside])
+                found.append([{"text": words, "path": _number(path)} for words, path, article in blocks if article or not inside])
             blocks = pa.array(found, pa.list_(pa.struct([("text", pa.string()), ("path", pa.int64())])))
             hosts = pa.array([_host(u) for u in batch.column("url").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), hosts, blocks], ["page_id", "url", "host", "blocks"])
@@ -169,7 +174,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html")
     read = rows.mapInArrow(extract, "page_id long, url string, host string, blocks array<struct<text:string,path:long>>")
     judged = read.join(_importance(rows), "host", "left")
-    kept = F.filter("blocks", lambda b: b["path"].isNull() | F.col("noise").isNull() | ~F.array_contains("noise", b["path"]))
+    kept = F.filter("blocks", lambda b: F.col("noise").isNull() | ~F.array_contains("noise", b["path"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return judged.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 

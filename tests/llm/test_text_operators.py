@@ -204,6 +204,15 @@ def test_main_text_drops_what_a_site_repeats(spark):
     assert found[98].text == "a b" and found[99].text == "" and found[99].n_chars == 0
 
 
+def test_main_text_judges_what_articles_repeat(spark):
+    """A notice that every article repeats goes; titles, oddly quoted links and copied articles stay."""
+    page = '<article><header class="entry-header"><h1>Title %d</h1></header><p>Story <a title="%d" tall">%d</a></p><div class=box>Read on elsewhere</div></article>'
+    pages = [(i, f"http://a.b/{i}", page % (i, i, i)) for i in range(12)]
+    pages += [(100 + i, f"http://copies.d/{i}", f"<div>Menu {i}</div><article><p>One story</p></article>") for i in range(12)] + [(200, "http://alone.e", "<p>Only page</p>")]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\nStory {i}" for i in range(12)} | {100 + i: "One story" for i in range(12)} | {200: "Only page"}
+
+
 def test_personal_data_equals_plain_patterns(spark):
     """Counts and places of the base kinds, on made-up texts, against Python's own regular expressions."""
     rng = random.Random(7)
