@@ -4,13 +4,13 @@ Identical vectors always merge first at cost 0, so every method starts from the
 distinct vectors with their row counts (one Spark group-by). What follows depends
 on the method:
 
-* **Exact** (:func:`agglomerative`, :func:`single_linkage`): the distinct
+* **Exact** (:func:`agglomerative`): the distinct
   vectors, after a counted size check, go to one Arrow task that runs the exact
   merge: nearest-neighbour chains with centroid costs for Ward (O(m) memory), a
   Lance-Williams matrix for complete and average linkage, Prim's minimum
   spanning tree for single linkage. Labels return to rows by a join on the
   vector. The size limits keep that task bounded; larger inputs must use the
-  micro-cluster path.
+  micro-cluster path or, for single linkage, :mod:`cohortlens.operators.single_linkage`.
 * **Micro-clusters** (:func:`agglomerative_micro`): rows are summarised on an
   adaptive grid into at most about 2,000 weighted cells (count, sum, sum of
   squares, as in BIRCH), the cells are merged with the same exact routines, and
