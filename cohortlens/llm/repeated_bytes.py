@@ -28,6 +28,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 #: Bytes of text hashed at once, and keys that a task gathers before it sends them; both bound its memory.
 PIECE_BYTES, LOAD_KEYS = 1 << 18, 250_000
+#: Bytes of text whose keys one task compares at a time; this bounds its memory, however the input is split.
+BUCKET_BYTES = 1 << 23
 #: Stretches around one anchor in a task's load; beyond it they are all compared string by string.
 CROWD = 64
 _TEST, _FOUND, _NEAR = 0, 1, 2
@@ -182,6 +184,12 @@ def _settle(table: pa.Table) -> pa.Table:
     return pa.table({"owner": pa.array(owner), "near": pa.array(near), "place": pa.array(place.astype(np.int32))})
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """Buckets for the keys of all texts; so few that those of one load still go in groups."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(LOAD_KEYS // 4, max(8, -(-size // BUCKET_BYTES)))
+
+
 def _compare(rows: DataFrame, keys: Keys, buckets: int) -> DataFrame:
     """``(owner, near, place)``: where keys occur that repeat, and (``near``) where one of several keys of a group does.
 
@@ -245,7 +253,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     """
     require_checkpoint_dir(documents.sparkSession)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("owner", F.xxhash64("text"))
-    buckets = min(30_000, max(8, rows.rdd.getNumPartitions()))
+    buckets = bucket_count(rows)
 
     stretches = _compare(rows.select("owner", "text"), _stretch_keys, buckets).checkpoint()
     unclear = stretches.where("near").groupBy("owner").agg(F.collect_list("place").alias("anchors"))

@@ -81,6 +81,12 @@ def test_repeated_bytes_equal_brute_force(documents, texts):
     assert _plain(found.collect()) == _plain(_without_repeats(texts))
 
 
+def test_keys_of_repeated_bytes_are_dealt_by_the_size_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "BUCKET_BYTES", 1000)
+    frame = spark.range(100).select(F.repeat(F.lit("é"), 500).alias("text"))
+    assert [repeated_bytes.bucket_count(frame.coalesce(n)) for n in (1, 4)] == [100, 100]
+
+
 def test_repeated_bytes_of_a_line_in_many_surroundings(spark):
     # made-up texts: one line between different words, whole, shortened or at the edge of a text
     line, draw = " ".join(WORDS[100:160]), random.Random(5)
