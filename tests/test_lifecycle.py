@@ -1,5 +1,6 @@
 """Jobs from files to published segments, against plain computations on small tables."""
 
+import itertools
 import math
 
 import numpy as np
@@ -52,6 +53,20 @@ def test_csv_files_are_read_as_lines_are(spark, tmp_path):
     assert parts == [HEADER] * 4
 
 
+def test_orders_of_columns_share_a_scan(spark, tmp_path):
+    # made-up files, each with its columns in another order
+    names, cells = HEADER.split(","), ["7", "Male", "30", "50", "60"]
+    scans = []
+    for n in (1, 12):
+        orders = list(itertools.permutations(range(5)))[:n]
+        lines = _lines(spark, {f"{i}.csv": [",".join(names[j] for j in o), ",".join(cells[j] for j in o)] for i, o in enumerate(orders)})
+        path = str(tmp_path / f"files-{n}")
+        _, customers = scan_files(path, lay_out_files(lines, path))
+        assert [tuple(r) for r in customers.drop("file_name").collect()] == [(7, "Male", 30.0, 50.0, 60.0)] * n
+        scans.append(customers._jdf.queryExecution().analyzed().toString().count("Relation ["))
+    assert scans[0] == scans[1]
+
+
 def test_segments_from_customer_files(spark, tmp_path):
     def segments(files, name):
         base = str(tmp_path / name)
