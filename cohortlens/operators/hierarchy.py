@@ -9,8 +9,10 @@ on the method:
   merge: nearest-neighbour chains with centroid costs for Ward (O(m) memory), a
   Lance-Williams matrix for complete and average linkage, Prim's minimum
   spanning tree for single linkage. Labels return to rows by a join on the
-  vector. The size limits keep that task bounded; larger inputs must use the
-  micro-cluster path or, for single linkage, :mod:`cohortlens.operators.single_linkage`.
+  vector. The size limits keep that task bounded. With Ward, more vectors are first
+  merged in rounds over all tasks, with the same result (:func:`reduce_by_pairs`). For the
+  other linkages, larger inputs must use the micro-cluster path or, for single linkage,
+  :mod:`cohortlens.operators.single_linkage`.
 * **Micro-clusters** (:func:`agglomerative_micro`): rows are summarised on an
   adaptive grid into at most about 2,000 weighted cells (count, sum, sum of
   squares, as in BIRCH), the cells are merged with the same exact routines, and
@@ -23,19 +25,24 @@ Final clusters are numbered 0..k-1 by their smallest ``shopper_id``.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.kmeans import validate_fit_input
+from cohortlens.operators.kmeans import stack_vectors, validate_fit_input
+from cohortlens.session import require_checkpoint_dir
 
 LINKAGES = ["ward", "complete", "average", "single"]
-MAX_EXACT_WARD = 100000
+#: Vectors that one task can merge with Ward, and from how many on all tasks reduce them first.
+MAX_EXACT_WARD, REDUCE_ABOVE = 100000, 20000
 MAX_EXACT_MATRIX = 6000
 MAX_EXACT_SINGLE = 120000
 MICRO_CLUSTERS = 2000
+BLOCK_SIZE = 8192
 
 
 class HierarchyError(ValueError):
@@ -248,22 +255,98 @@ def _merge_in_task(summary: DataFrame, k: int, linkage: str) -> DataFrame:
     )
 
 
+def _cheapest(A: pd.DataFrame, B: pd.DataFrame, chunk: int = 512) -> pd.DataFrame:
+    """For each cluster of ``A`` the one of ``B`` that it merges with at the lowest Ward cost, the smaller id on a tie."""
+    B = B.sort_values("rid")
+    ids, other, w, v = A["lid"].to_numpy(), B["rid"].to_numpy(), A["lw"].to_numpy(), B["rw"].to_numpy()
+    X, Y = stack_vectors(A["lf"]), stack_vectors(B["rf"])
+    best, cost = np.empty(len(A), np.int64), np.empty(len(A))
+    for lo in range(0, len(A), chunk):
+        part = slice(lo, lo + chunk)
+        rise = np.zeros((len(ids[part]), len(other)))
+        for j in range(X.shape[1]):
+            rise += (X[part, j][:, None] - Y[:, j][None, :]) ** 2
+        rise *= w[part, None] * v[None, :] / (w[part, None] + v[None, :])
+        rise[ids[part, None] == other[None, :]] = np.inf
+        at = rise.argmin(1)
+        best[part], cost[part] = other[at], rise[np.arange(len(at)), at]
+    return pd.DataFrame({"id": ids, "other": best, "cost": cost})
+
+
+def _mutual_pairs(clusters: DataFrame, m: int) -> DataFrame:
+    """``id, other, cost`` of clusters that are each other's cheapest partner; ``id`` is the smaller one."""
+    blocks = math.ceil(m / BLOCK_SIZE)
+    dealt = clusters.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = dealt.select(F.col("block").alias("lb"), every.alias("rb"), F.col("id").alias("lid"), F.col("w").alias("lw"), F.col("features").alias("lf"))
+    right = dealt.select(every.alias("lb"), F.col("block").alias("rb"), F.col("id").alias("rid"), F.col("w").alias("rw"), F.col("features").alias("rf"))
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return _cheapest(a, b) if len(a) and len(b) else pd.DataFrame({"id": [], "other": [], "cost": []})
+
+    found = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(compare, "id long, other long, cost double")
+    nearest = found.groupBy("id").agg(F.min(F.struct("cost", "other")).alias("best")).select("id", "best.other", "best.cost").checkpoint()
+    back = nearest.select(F.col("id").alias("other"), F.col("other").alias("id"))
+    return nearest.where("id < other").join(back, ["id", "other"], "left_semi")
+
+
+def reduce_by_pairs(vectors: DataFrame, k: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Ward merges of ``vectors (features, w, min_id)`` in rounds, until at most ``limit`` clusters are left.
+
+    Each round merges the pairs that are each other's cheapest partner. Ward never brings clusters closer by
+    merging others, so these are merges of the full hierarchy, in whatever order they are made. The k - 1 most
+    expensive pairs of a round wait: all others are cheaper than k - 1 merges and lie below the cut.
+    Returns the clusters (``key, features, w, min_id``) and each vector's cluster (``features, key``).
+    """
+    require_checkpoint_dir(vectors.sparkSession)
+    clusters = vectors.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    members = clusters.select("features", "id")
+    d = len(clusters.first()["features"])
+    m = clusters.count()
+    while m > limit:
+        pairs = _mutual_pairs(clusters, m).checkpoint()
+        waiting = pairs.orderBy(F.desc("cost"), "id").limit(k - 1).select("id")
+        gone = pairs.join(waiting, "id", "left_anti").select(F.col("other").alias("id"), F.col("id").alias("into")).checkpoint()
+        merged = gone.count()
+        if not merged:  # k is so large that every pair has to wait
+            if m > MAX_EXACT_WARD:
+                raise HierarchyError(f"{m} clusters are too many for one task, and k = {k} for merging pairs; use agglomerative_micro")
+            break
+        into = F.coalesce("into", "id").alias("id")
+        xs = [F.col("features")[i] for i in range(d)]
+        centre = [F.when(F.count("*") == 1, F.max(x)).otherwise(F.sum(F.col("w") * x) / F.sum("w")) for x in xs]
+        clusters = (
+            clusters.join(gone, "id", "left").select(into, "features", "w", "min_id")
+            .groupBy("id").agg(F.array(*centre).alias("features"), F.sum("w").alias("w"), F.min("min_id").alias("min_id")).checkpoint()
+        )
+        members = members.join(gone, "id", "left").select("features", into).checkpoint()
+        m -= merged
+    return clusters.withColumnRenamed("id", "key"), members.withColumnRenamed("id", "key")
+
+
 def agglomerative(points: DataFrame, k: int = 5, linkage: str = "ward", max_exact: int | None = None) -> DataFrame:
-    """Exact bottom-up clustering: ``shopper_id, cluster``."""
+    """Exact bottom-up clustering: ``shopper_id, cluster``.
+
+    ``max_exact`` is how many distinct vectors one task merges.
+    """
     _check(linkage, k)
     validate_fit_input(points)
-    limit = max_exact or (MAX_EXACT_SINGLE if linkage == "single" else MAX_EXACT_WARD if linkage == "ward" else MAX_EXACT_MATRIX)
+    limit = max_exact or (MAX_EXACT_SINGLE if linkage == "single" else REDUCE_ABOVE if linkage == "ward" else MAX_EXACT_MATRIX)
     vec = (
         points.groupBy("features")
         .agg(F.count(F.lit(1)).cast("double").alias("w"), F.min("shopper_id").alias("min_id"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     m = vec.count()
-    if m > limit:
+    if m > limit and linkage != "ward":
         raise HierarchyError(
             f"{m} distinct vectors exceed the exact {linkage} limit of {limit}; use agglomerative_micro"
         )
     _check(linkage, k, int(vec.agg(F.sum("w")).first()[0]))
+    if m > limit:
+        clusters, members = reduce_by_pairs(vec, k, limit)
+        lab = members.join(_merge_in_task(clusters, k, linkage), "key")
+        return points.select("shopper_id", "features").join(lab, "features").select("shopper_id", "cluster")
     summary = vec.select(F.col("features").alias("key"), "features", "w", "min_id")
     lab = _merge_in_task(summary, k, linkage).withColumnRenamed("key", "features")
     return points.select("shopper_id", "features").join(lab, "features").select("shopper_id", "cluster")

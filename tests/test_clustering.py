@@ -176,6 +176,14 @@ def test_agglomerative_matches_brute_force(spark, linkage):
     assert [got[i] for i in range(len(X))] == list(want)
 
 
+@pytest.mark.parametrize("k", [2, 7])
+def test_ward_of_more_vectors_than_one_task_merges(spark, k):
+    X = np.random.default_rng(5).normal(0, 1, (300, 2)).round(3)
+    X = np.concatenate([X, X[:40], [[9, 9], [9.5, 9], [-9, 9]]])  # copies, and far points that merge late
+    points = points_df(spark, X)
+    assert _labels(H.agglomerative(points, k, "ward", max_exact=60)) == _labels(H.agglomerative(points, k, "ward"))
+
+
 def test_agglomerative_identical_points_share_cluster(spark):
     X = [[0, 0], [0, 0], [0, 0], [5, 5], [5, 5.1], [10, 0]]
     got = _labels(H.agglomerative(points_df(spark, X), 3, "ward"))
