@@ -57,6 +57,19 @@ def test_exact_percentiles_match_numpy_grouped(spark):
             assert got[(g, q)] == pytest.approx(float(np.quantile(xs, q)), abs=1e-9)
 
 
+def test_percentiles_do_not_gather_a_group_in_one_task(spark):
+    rows = spark.range(1000).select((F.col("id") % 2).alias("g"), F.col("id").alias("x"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        found = exact_percentiles(rows, "x", [0.5], ["g"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {r.g: r.value for r in found.collect()} == {0: 499.0, 1: 500.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_percentiles_long_skips_nulls(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, 5.0), (None, 7.0), (4.0, 9.0)], "a double, b double")
     got = {(r.feature, r.prob): r.value for r in percentiles_long(df, ["a", "b"], [0.5]).collect()}
