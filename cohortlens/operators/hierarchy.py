@@ -37,8 +37,8 @@ from cohortlens.operators.kmeans import stack_vectors, validate_fit_input
 from cohortlens.session import require_checkpoint_dir
 
 LINKAGES = ["ward", "complete", "average", "single"]
-#: Vectors that one task can merge with Ward, and from how many on all tasks reduce them first.
-MAX_EXACT_WARD, REDUCE_ABOVE = 100000, 20000
+#: Vectors that one task can merge with Ward, and to how many clusters all tasks reduce more than that.
+MAX_EXACT_WARD, REDUCED_WARD = 100000, 20000
 MAX_EXACT_MATRIX = 6000
 MAX_EXACT_SINGLE = 120000
 MICRO_CLUSTERS = 2000
@@ -331,7 +331,7 @@ def agglomerative(points: DataFrame, k: int = 5, linkage: str = "ward", max_exac
     """
     _check(linkage, k)
     validate_fit_input(points)
-    limit = max_exact or (MAX_EXACT_SINGLE if linkage == "single" else REDUCE_ABOVE if linkage == "ward" else MAX_EXACT_MATRIX)
+    limit = max_exact or (MAX_EXACT_SINGLE if linkage == "single" else MAX_EXACT_WARD if linkage == "ward" else MAX_EXACT_MATRIX)
     vec = (
         points.groupBy("features")
         .agg(F.count(F.lit(1)).cast("double").alias("w"), F.min("shopper_id").alias("min_id"))
@@ -344,7 +344,7 @@ def agglomerative(points: DataFrame, k: int = 5, linkage: str = "ward", max_exac
         )
     _check(linkage, k, int(vec.agg(F.sum("w")).first()[0]))
     if m > limit:
-        clusters, members = reduce_by_pairs(vec, k, limit)
+        clusters, members = reduce_by_pairs(vec, k, min(limit, REDUCED_WARD))
         lab = members.join(_merge_in_task(clusters, k, linkage), "key")
         return points.select("shopper_id", "features").join(lab, "features").select("shopper_id", "cluster")
     summary = vec.select(F.col("features").alias("key"), "features", "w", "min_id")
