@@ -6,7 +6,7 @@ from cohortlens.operators import hierarchy as H
 from cohortlens.operators import metrics as M
 from cohortlens.operators.dbscan import DBSCANParameterError, dbscan
 from cohortlens.operators.gmm import GMMError, fit_gmm, gmm_labels
-from cohortlens.operators.kmeans import ClusteringInputError, assign, kmeans_best_of, lloyd_fixed_start, lloyd_fixed_start_many, validate_fit_input
+from cohortlens.operators.kmeans import ClusteringInputError, assign, kept_points, kmeans_best_of, lloyd_fixed_start, lloyd_fixed_start_many, validate_fit_input
 from cohortlens.operators.single_linkage import single_linkage
 
 from sample_points import blobs, points_df
@@ -30,6 +30,16 @@ def _labels(df):
     return dict((r.shopper_id, r.cluster) for r in df.collect())
 
 
+def test_steps_scan_few_vectors_in_few_tasks(spark):
+    X, _ = blobs(40, seed=1)
+    pts = points_df(spark, X).repartition(100, "features")
+    kept, scanned = kept_points(pts, 2)
+    assert kept.rdd.getNumPartitions() == 100
+    assert scanned.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert scanned.selectExpr("sum(w)").first()[0] == len(X)
+    kept.unpersist()
+
+
 def test_lloyd_fixed_start_laws(spark):
     X, y = blobs(40, seed=1)
     pts = points_df(spark, X)
