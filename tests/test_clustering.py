@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators import gmm
 from cohortlens.operators import hierarchy as H
 from cohortlens.operators import metrics as M
 from cohortlens.operators.dbscan import DBSCANParameterError, dbscan
@@ -40,6 +41,18 @@ def test_steps_scan_few_vectors_in_few_tasks(spark):
     kept.unpersist()
 
 
+def test_mixture_steps_read_kept_vectors(spark, monkeypatch):
+    plans, step = [], gmm._estep_scan
+
+    def noted(vectors, *rest):
+        plans.append(vectors.select("w")._jdf.queryExecution().withCachedData().toString())
+        return step(vectors, *rest)
+
+    monkeypatch.setattr(gmm, "_estep_scan", noted)
+    fit_gmm(points_df(spark, blobs(40, seed=1)[0]), 3)
+    assert plans and all("InMemoryRelation" in plan for plan in plans)
+
+
 def test_lloyd_fixed_start_laws(spark):
     X, y = blobs(40, seed=1)
     pts = points_df(spark, X)
