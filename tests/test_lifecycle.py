@@ -210,6 +210,24 @@ def test_malls_are_segmented_by_themselves(spark, small_dir, tmp_path):
             assert r.persona == spark.range(1).select(persona_expr(*bands)).first()[0]
 
 
+def test_malls_are_not_gathered_in_one_task(spark, small_dir, tmp_path, monkeypatch):
+    plans, write = {}, Run.write
+
+    def noted(run, name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(run, name, rows)
+
+    monkeypatch.setattr(Run, "write", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        lifecycle.segment_each_mall(spark, small_dir, str(tmp_path / "out"), 2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for name in ("labelled", "customers"):
+        assert "BroadcastHashJoin" in plans[name] and "SortMergeJoin" not in plans[name]
+
+
 def test_whole_analysis_publishes_all_outputs(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     labelled = lifecycle.segment_customers(spark, small_dir, out, n_init=2)
