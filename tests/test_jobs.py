@@ -41,6 +41,19 @@ def test_elbow_curve_equals_plain_metrics(spark, small_dir):
     assert [k for k in curve if curve[k].best] == [max(curve, key=lambda k: curve[k].silhouette)]
 
 
+def test_k_sweep_labels_each_distinct_vector_once(spark, small_dir, monkeypatch):
+    seen, score = [], clustering.M.silhouette
+
+    def noted(points, labellings, **more):
+        seen.append((points.count(), points.select("features").distinct().count(), labellings.count()))
+        return score(points, labellings, **more)
+
+    monkeypatch.setattr(clustering.M, "silhouette", noted)
+    clustering.k_sweep(spark, small_dir, ks=[2, 3], n_init=1)
+    ((shoppers, vectors, labelled),) = seen
+    assert labelled == 2 * vectors < 2 * shoppers
+
+
 def test_k_sweep_marks_the_best_silhouette(spark, small_dir):
     rows = clustering.k_sweep(spark, small_dir, ks=[2, 3, 5], n_init=2).orderBy("k").collect()
     assert [r.k for r in rows] == [2, 3, 5] and rows[0].inertia > rows[1].inertia > rows[2].inertia
