@@ -2,7 +2,8 @@
 
 Seeds are five-word shingles, chosen by their hashes so that equal text has equal seeds. A seed with few
 holders is joined to all of them. A common one is joined to its first holder, and so is each stretch of
-common seeds that is as long as a passage, so that a passage meets a text that has all of it. The matches
+common seeds that is as long as a passage, so that a passage meets a text that has all of it. Where that
+finds no passage, all texts with the same two common seeds, some words apart, are joined with each other. The matches
 between two texts are merged into runs, and runs in the same order are chained at a cost for the gaps
 between them. The words of each chain are then aligned, also beyond its ends: a passage counts if it is
 long enough and most of its words match.
@@ -27,8 +28,12 @@ from cohortlens.sources.tables import read_table
 SEED_WORDS, SEED_WINDOW = 5, 4
 #: Words of a passage, at least.
 LEAST_WORDS = 45
-#: A seed with up to so many holders is joined to all of them.
+#: A seed with up to so many holders is joined to all of them at once.
 FEW_HOLDERS = 8
+#: Words between two common seeds that are looked up together, at least: a shorter line alone does not make its texts meet.
+APART = 16
+#: So many seeds are sent to all tasks rather than joined by a shuffle.
+BROADCAST_KEYS = 500_000
 #: Words around a chain that are compared, too, and how far an extension may shift and its score may fall.
 MARGIN, SHIFT, DROP = 128, 4, 10
 #: Share of a passage's words that match, what a word in a gap costs, and the longest gap within a run.
@@ -199,6 +204,55 @@ def _links(shared: DataFrame) -> DataFrame:
     return near.unionByName(far.select("owner", F.expr("place + step").alias("place"), "source", F.expr("source_place + step").alias("source_place")))
 
 
+def _covered(passages: DataFrame) -> DataFrame:
+    """``(owner, covered)``: where texts have passages, also as the source of others."""
+    places = passages.select("owner", "start", "end").union(passages.select("source", "source_start", "source_end")).distinct()
+    earlier = Window.partitionBy("owner").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    places = places.withColumn("reach", F.max("end").over(earlier)).where("reach is null or reach < end")
+    return places.groupBy("owner").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+
+
+def _is_open(start: str, end: str) -> Column:
+    return F.expr(f"covered is null or not exists(covered, x -> x.start <= {start} and x.end >= {end})")
+
+
+def _pairs(common: DataFrame, covered: DataFrame) -> DataFrame:
+    """Two common seeds of a text at a time, some words apart, and whether the text has no passage there.
+
+    Of a seed that recurs within a few words, as in a text that repeats one word, the first place counts.
+    """
+    seeds = common.withColumn("last", F.lag("place", 1, -LEAST_WORDS - 1).over(Window.partitionBy("owner", "key").orderBy("place")))
+    ahead = Window.partitionBy("owner").orderBy("place").rangeBetween(APART, LEAST_WORDS)
+    seeds = seeds.withColumn("others", F.collect_list(F.struct("key", "place", "last")).over(ahead)).where(f"place - last > {LEAST_WORDS}")
+    pairs = seeds.join(covered, "owner", "left").withColumn("other", F.explode("others")).where(f"other.last < place + {APART}")
+    return pairs.select("key", F.col("other.key").alias("other"), "owner", "place", F.col("other.place").alias("to"), _is_open("place", f"other.place + {SEED_WORDS}").alias("open"))
+
+
+def _links_of_pairs(shared: DataFrame, covered: DataFrame) -> DataFrame:
+    """Links as of :func:`_links` between all texts that have the same two common seeds, if one of them has no passage there."""
+    common = shared.where(F.col("holders") > FEW_HOLDERS).select("key", "owner", "place")
+    # most common seeds lie in passages that are known by now: only those of the other places are paired in all texts
+    keys = _pairs(common, covered).where("open").select(F.explode(F.array("key", "other")).alias("key")).distinct().checkpoint()
+    common = common.join(F.broadcast(keys) if keys.count() < BROADCAST_KEYS else keys, "key", "left_semi")
+    pairs = _pairs(common, covered).select(F.xxhash64("key", "other").alias("pair"), "owner", "place", "to", "open")
+    holders = Window.partitionBy("pair")
+    pairs = pairs.withColumn("any", F.max("open").over(holders)).withColumn("n", F.count("*").over(holders)).where("any and n > 1").drop("any", "n").checkpoint()
+    others = pairs.select("pair", F.col("owner").alias("source"), F.col("place").alias("source_place"), F.col("to").alias("source_to"))
+    met = pairs.where("open").join(others, "pair").where("owner <> source or place <> source_place")
+    first, second = F.struct("owner", "place", "to"), F.struct(F.col("source").alias("owner"), F.col("source_place").alias("place"), F.col("source_to").alias("to"))
+    met = met.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
+    ends = F.array(*[F.struct(F.col(f"a.{c}").alias("place"), F.col(f"b.{c}").alias("source_place")) for c in ("place", "to")])
+    return met.select(F.col("a.owner").alias("owner"), F.col("b.owner").alias("source"), F.inline(ends))
+
+
+def _where_open(passages: DataFrame, covered: DataFrame) -> DataFrame:
+    """The passages in places without one so far, given for the text that has none there."""
+    both = passages.join(covered, "owner", "left").withColumn("open", _is_open("start", "end")).drop("covered")
+    both = both.join(covered.withColumnRenamed("owner", "source"), "source", "left").withColumn("source_open", _is_open("source_start", "source_end"))
+    swapped = [("owner", "source"), ("source", "owner"), ("start", "source_start"), ("end", "source_end"), ("source_start", "start"), ("source_end", "end")]
+    return both.where("open or source_open").select(*[F.when(F.col("open"), F.col(a)).otherwise(F.col(b)).alias(a) for a, b in swapped], "identity")
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """``(doc_id, start, end, source_doc_id, source_start, source_end, identity)`` for passages seen elsewhere.
 
@@ -270,15 +324,27 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         return F.expr(f"substring(spelt, 4 * {skip} + 1, 4 * ({end} + {MARGIN} - {skip}))")
 
     shared = repeated_keys(keyed.select("owner", "text"), keys, bucket_count(rows)).select("key", "owner", "place", "holders").checkpoint()
-    pairs = _links(shared).groupBy("owner", "source").agg(F.collect_set(F.struct("place", "source_place")).alias("matches"))
-    chains = pairs.where(F.size("matches") > 1).mapInArrow(link, "owner long, source long, start int, end int, source_start int, source_end int, sure boolean")
-    # a chain within one that is sure to be a passage needs no comparison
-    sooner = Window.partitionBy("owner").orderBy("start", F.desc("end"), F.desc("sure"), "source", "source_start").rowsBetween(Window.unboundedPreceding, -1)
-    chains = chains.withColumn("reach", F.max(F.when(F.col("sure"), F.col("end"))).over(sooner)).where("reach is null or reach < end").drop("reach", "sure").checkpoint()
-    spelt = keyed.select("owner", "text").mapInArrow(spell, "owner long, spelt binary").dropDuplicates(["owner"])
-    chains = chains.join(spelt.withColumnRenamed("owner", "source"), "source").withColumn("source_words", part_of("source_start", "source_end")).drop("spelt")
-    chains = chains.join(spelt, "owner").withColumn("words", part_of("start", "end")).drop("spelt")
-    passages = chains.mapInArrow(compare, "owner long, source long, start int, end int, source_start int, source_end int, identity double")
+
+    def find(links: DataFrame, few: bool = False) -> DataFrame:
+        """The passages among linked seeds; with ``few``, only the texts in question are read again."""
+        pairs = links.groupBy("owner", "source").agg(F.collect_set(F.struct("place", "source_place")).alias("matches"))
+        chains = pairs.where(F.size("matches") > 1).mapInArrow(link, "owner long, source long, start int, end int, source_start int, source_end int, sure boolean")
+        # a chain within one that is sure to be a passage needs no comparison
+        sooner = Window.partitionBy("owner").orderBy("start", F.desc("end"), F.desc("sure"), "source", "source_start").rowsBetween(Window.unboundedPreceding, -1)
+        if not few:
+            chains = chains.withColumn("reach", F.max(F.when(F.col("sure"), F.col("end"))).over(sooner)).where("reach is null or reach < end").drop("reach")
+        chains = chains.drop("sure").checkpoint()
+        read = keyed.select("owner", "text")
+        if few:
+            read = read.join(F.broadcast(chains.select("owner").union(chains.select("source")).distinct()), "owner", "left_semi")
+        spelt = read.mapInArrow(spell, "owner long, spelt binary").dropDuplicates(["owner"])
+        chains = chains.join(spelt.withColumnRenamed("owner", "source"), "source").withColumn("source_words", part_of("source_start", "source_end")).drop("spelt")
+        chains = chains.join(spelt, "owner").withColumn("words", part_of("start", "end")).drop("spelt")
+        return chains.mapInArrow(compare, "owner long, source long, start int, end int, source_start int, source_end int, identity double").checkpoint()
+
+    found = find(_links(shared))
+    covered = _covered(found)
+    passages = found.unionByName(_where_open(find(_links_of_pairs(shared, covered), few=True), covered))
     earlier = Window.partitionBy("owner").orderBy("start", F.desc("end"), F.desc("identity"), "source", "source_start").rowsBetween(Window.unboundedPreceding, -1)
     passages = passages.withColumn("reach", F.max("end").over(earlier)).where("reach is null or reach < end").drop("reach")
 

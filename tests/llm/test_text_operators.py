@@ -196,6 +196,23 @@ def test_passages_whose_parts_are_in_other_texts(found_passages):
     assert {(r.start, r.end, r.source_start, r.source_end) for r in found} == {(20, 100, 20, 100)}
 
 
+def test_changed_passages_of_lines_that_many_texts_have(spark):
+    """Each line is in twelve other texts, so that only both together tell the two texts with the passage."""
+    fill = iter(f"f{i}" for i in range(100_000))
+
+    def around(words):
+        return " ".join([*(next(fill) for _ in range(20)), *words, *(next(fill) for _ in range(20))])
+
+    texts = {}
+    for first in range(0, 1000, 100):
+        lines = [[f"{first}{w}" for w in WORDS[i : i + 20]] for i in (0, 20, 40)]
+        joined = [[*lines[0], *between, *lines[1], *between[::-1], *lines[2]] for between in (["one"], ["two", "three"])]
+        texts |= {first + i: around(part) for i, part in enumerate([*joined, *lines * 12])}
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert sorted(sorted((r.doc_id, r.source_doc_id)) for r in found) == [[i, i + 1] for i in range(0, 1000, 100)]
+    assert all({(r.start, r.end), (r.source_start, r.source_end)} == {(20, 82), (20, 84)} for r in found)
+
+
 def test_passages_with_every_tenth_word_replaced(found_passages):
     found = [r for r in found_passages if r.doc_id >= 1000]
     assert {r.doc_id // 2 for r in found} == set(range(500, 540))
